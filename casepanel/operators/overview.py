@@ -4,8 +4,10 @@ The panel is first rolled up once by (report_date, district, risk_level)
 into row counts, sums and maxima.  That roll-up is bounded by calendar x
 districts x labels, not by rows, and every KPI derives from it: the daily
 series, the monthly series, the latest-day district figures and the risk
-distribution.  Catalyst plans the roll-up's shuffle once and reuses the
-exchange in every branch, so the input is scanned once.
+distribution.  Jobs materialise the roll-up once (it is small) so that
+every branch reads it instead of rescanning the input; column pruning
+would otherwise give each branch its own roll-up and defeat exchange
+reuse.
 
 The one-row parts are stacked with a union and folded by one global
 aggregate, which avoids joins between them.
@@ -21,8 +23,7 @@ from pyspark.sql import functions as F
 from casepanel.functions.dates import iso_date
 from casepanel.functions.text import format_count, label_or_mark, short_number
 from casepanel.operators.risk import dominant_risk
-from casepanel.operators.snapshot import leader
-from casepanel.operators.trends import date_range, latest_month, latest_totals, months_from_days
+from casepanel.operators.trends import latest_month, months_from_days
 
 OVERVIEW_COLUMNS = [
     "date_start",
@@ -100,17 +101,44 @@ def combine_rows(parts: list[DataFrame]) -> DataFrame:
     return stacked.agg(*[F.max(c).alias(c) for c in cols])
 
 
-def overview_parts(
-    daily: DataFrame, figures: DataFrame, dist: DataFrame, latest: DataFrame
-) -> DataFrame:
-    """Assemble the KPI record from the series it must agree with."""
+def series_kpis(daily: DataFrame) -> DataFrame:
+    """One row from the daily series: date bounds, latest day and its totals."""
+    last = F.max_by(F.struct("daily_new", "cumulative"), "report_date")
+    return daily.agg(
+        F.min("report_date").alias("date_start"),
+        F.max("report_date").alias("date_end"),
+        F.max("report_date").alias("latest_date"),
+        last["daily_new"].alias("latest_daily_new"),
+        last["cumulative"].alias("latest_cumulative"),
+    )
+
+
+def district_kpis(figures: DataFrame) -> DataFrame:
+    """One row from latest-day district figures: active total and both leaders."""
+    zero = F.lit(0).cast("long")
+    by_active = F.min_by(F.struct("district", "active"), F.struct(F.negative(F.col("active")), F.col("district")))
+    by_cum = F.min_by(
+        F.struct("district", "cumulative"), F.struct(F.negative(F.col("cumulative")), F.col("district"))
+    )
+    agg = figures.agg(F.sum("active").alias("t"), by_active.alias("a"), by_cum.alias("c"))
+    return agg.select(
+        F.coalesce(F.col("t"), zero).alias("active_total"),
+        F.coalesce(F.col("a.district"), F.lit("")).alias("active_top_district"),
+        F.coalesce(F.col("a.active"), zero).alias("active_top_value"),
+        F.coalesce(F.col("c.district"), F.lit("")).alias("cum_top_district"),
+        F.coalesce(F.col("c.cumulative"), zero).alias("cum_top_value"),
+    )
+
+
+def overview_parts(daily: DataFrame, figures: DataFrame, dist: DataFrame) -> DataFrame:
+    """Assemble the KPI record from the series it must agree with.
+
+    ``latest_date`` is the last day of the daily series, which is the
+    global maximum report day used by the snapshot.
+    """
     parts = [
-        date_range(daily),
-        latest,
-        latest_totals(daily),
-        active_total(figures),
-        leader(figures, "active", "active_top_district", "active_top_value"),
-        leader(figures, "cumulative", "cum_top_district", "cum_top_value"),
+        series_kpis(daily),
+        district_kpis(figures),
         latest_month(months_from_days(daily, ordered=False)),
         dominant_risk(dist),
     ]
@@ -121,8 +149,7 @@ def overview_from_rollup(rollup: DataFrame) -> DataFrame:
     """The KPI record from a panel roll-up: one row, or none for an empty panel."""
     daily = rollup_daily(rollup)
     snap = rollup_snapshot(rollup)
-    latest = rollup.agg(F.max("report_date").alias("latest_date"))
-    return overview_parts(daily, rollup_district_figures(snap), rollup_risk_distribution(snap), latest)
+    return overview_parts(daily, rollup_district_figures(snap), rollup_risk_distribution(snap))
 
 
 def overview(panel: DataFrame) -> DataFrame:

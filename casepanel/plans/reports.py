@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from casepanel.operators import clean, geo, payloads, risk, snapshot, trends
 from casepanel.operators import overview as ov
+from casepanel.session import materialize
 from casepanel.sources.reports import read_bound_reports, read_case_reports, table_path
 
 REPORTS = "case_reports"
@@ -139,8 +140,12 @@ def dominant_risk(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def overview(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The one-row headline KPI record (none when no row is valid)."""
-    return ov.overview(panel(spark, data_dir))
+    """The one-row headline KPI record (none when no row is valid).
+
+    The panel roll-up is materialised once and every KPI reads it, so the
+    reports are scanned once however many figures the record holds.
+    """
+    return ov.overview_from_rollup(materialize(ov.panel_rollup(panel(spark, data_dir))))
 
 
 def overview_payload(spark: SparkSession, data_dir: str) -> DataFrame:
