@@ -238,7 +238,7 @@ def overview_sql(panel_source: str = "") -> str:
     """The KPI record; ``panel_source`` may replace the ``panel`` CTE body."""
     head = f"WITH {CELLS},{PANEL}"
     if panel_source:
-        head = f"WITH panel AS ({panel_source})"
+        head = f"WITH panel AS (SELECT * FROM ({panel_source}))"
     return f"{head},{SNAPSHOT}{_OVERVIEW_BODY}\nSELECT * FROM ov WHERE latest_date IS NOT NULL"
 
 
@@ -327,3 +327,39 @@ SELECT district, active,
            / (SELECT CASE WHEN max(active) > 0 THEN max(active) ELSE 1 END FROM figures) AS intensity
 FROM figures"""
 )
+
+# Corrections, jobs and streams over the same panel.
+
+VERSIONED = """
+versioned AS (
+    SELECT report_date, district, daily_new, cumulative, active, risk_level, source_file, sheet_row, loaded_at
+    FROM panel_ts WHERE district IS NOT NULL
+    QUALIFY row_number() OVER (
+        PARTITION BY report_date, district ORDER BY loaded_at DESC, source_file DESC, sheet_row DESC) = 1
+)"""
+
+PANEL_UPSERT_LATEST_SQL = f"WITH {CELLS},{PANEL},{VERSIONED}\nSELECT * FROM versioned"
+
+UPSERTED_OVERVIEW_SQL = overview_sql(
+    f"WITH {CELLS},{PANEL},{VERSIONED}\n"
+    "SELECT report_date, district, daily_new, cumulative, active, risk_level FROM versioned"
+)
+
+DUPLICATE_REPORT_KEYS_SQL = with_panel(
+    """
+SELECT report_date, district, count(*) AS rows,
+       count(DISTINCT [CAST(daily_new AS VARCHAR), CAST(cumulative AS VARCHAR), CAST(active AS VARCHAR), risk_level])
+           AS distinct_rows,
+       min(cumulative) AS min_cumulative, max(cumulative) AS max_cumulative,
+       CAST(sum(daily_new) AS BIGINT) AS sum_daily_new
+FROM panel WHERE district IS NOT NULL
+GROUP BY report_date, district HAVING count(*) >= 2"""
+)
+
+INCREMENTAL_PANEL_REFRESH_SQL = with_panel(
+    "SELECT source_file, report_date, district, daily_new, cumulative, active, risk_level FROM panel_ts"
+)
+
+STREAM_CLEAN_PANEL_SINK_SQL = with_panel(
+    "SELECT source_file, sheet_row, report_date, district, daily_new, cumulative, active, risk_level FROM panel_ts"
+)
