@@ -62,6 +62,9 @@ def clean_cells(
     cell, which becomes ``blank_risk``).  With ``width_col`` the same
     rule is applied per row, for inputs that mix sheets of several widths.
     """
+    missing = [f"c{i}" for i in range(CUMULATIVE_CELL + 1) if f"c{i}" not in bound.columns]
+    if missing:
+        raise ValueError(f"a report sheet needs columns c0..c3; missing {missing}")
     width = F.col(width_col) if width_col else None
     if grain == "day":
         date = parse_report_date(F.col("c0")).alias("report_date")
