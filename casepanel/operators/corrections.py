@@ -2,9 +2,9 @@
 
 A correction restates an earlier row with new figures and a later load
 time.  The winning version of a (report_date, district) key is the row
-with the greatest ``(loaded_at, source_file, sheet_row)``.  Because that
-rule is a maximum, it is independent of the order and grouping in which
-rows arrive, which is what lets an upsert table be merged batch by batch
+with the greatest ``(loaded_at, source_file, sheet_row)``, remaining ties
+going to the greatest figures.  Because that rule is a maximum, it is
+independent of the order and grouping in which rows arrive, which is what lets an upsert table be merged batch by batch
 (see :mod:`casepanel.plans.corrections`) and give the same rows.
 
 Both operators are keyed aggregations with map-side partial aggregation
@@ -18,7 +18,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 UPSERT_KEY = ["report_date", "district"]
-VERSION_ORDER = ["loaded_at", "source_file", "sheet_row"]
+# Latest load wins, then the greatest file and row; rows equal on all three but
+# with different figures are ordered by the figures, so the winner is always the same.
+VERSION_ORDER = ["loaded_at", "source_file", "sheet_row", "daily_new", "cumulative", "active", "risk_level"]
 VERSIONED_COLUMNS = [
     "report_date",
     "district",

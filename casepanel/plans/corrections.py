@@ -3,7 +3,7 @@
 The stored upsert table is batch-keyed (see :mod:`casepanel.sources.tables`):
 each merge writes the per-key winners of its batch, and the table is
 read as the per-key winner over all batches.  Since the winner is a
-maximum of ``(loaded_at, source_file, sheet_row)``, merging rows in any
+maximum over a total order (load time, file, row, then figures), merging rows in any
 number of batches, in any order, gives the same table as one merge.
 """
 

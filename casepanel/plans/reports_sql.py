@@ -335,7 +335,9 @@ versioned AS (
     SELECT report_date, district, daily_new, cumulative, active, risk_level, source_file, sheet_row, loaded_at
     FROM panel_ts WHERE district IS NOT NULL
     QUALIFY row_number() OVER (
-        PARTITION BY report_date, district ORDER BY loaded_at DESC, source_file DESC, sheet_row DESC) = 1
+        PARTITION BY report_date, district
+        ORDER BY loaded_at DESC, source_file DESC, sheet_row DESC,
+                 daily_new DESC, cumulative DESC, active DESC, risk_level DESC) = 1
 )"""
 
 PANEL_UPSERT_LATEST_SQL = f"WITH {CELLS},{PANEL},{VERSIONED}\nSELECT * FROM versioned"
