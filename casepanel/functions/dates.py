@@ -22,44 +22,42 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Accepted report-date shapes: dash date with optional H:m:s, or slash date.
-DASH_DATE_PATTERN = r"^(\d{4})-(\d{1,2})-(\d{1,2})(?: (\d{1,2}):(\d{1,2}):(\d{1,2}))?$"
-SLASH_DATE_PATTERN = r"^(\d{4})/(\d{1,2})/(\d{1,2})$"
+# Accepted report-date shapes, with hour 0-23, minute and second 0-59 in the timed form.
+DATE_SHAPE = r"^\d{4}(-\d{1,2}-\d{1,2}( ([01]?\d|2[0-3]):[0-5]?\d:[0-5]?\d)?|/\d{1,2}/\d{1,2})$"
+
+
+def _text(col: Column | str) -> Column:
+    return (F.col(col) if isinstance(col, str) else col).cast("string")
+
+
+def parse_report_date(col: Column | str) -> Column:
+    """Parse report-date text into a ``DATE`` (time of day dropped); null when invalid.
+
+    One regular expression checks the shape (and the time's ranges); the
+    calendar check is ``try_to_date``, which rejects days such as
+    ``2022-02-30``.
+    """
+    text = _text(col)
+    day_text = F.substring_index(F.translate(text, "/", "-"), " ", 1)
+    return F.when(text.rlike(DATE_SHAPE), F.try_to_date(day_text, "yyyy-M-d"))
 
 
 def parse_report_ts(col: Column | str) -> Column:
-    """Parse report-date text into ``TIMESTAMP_NTZ``; null when invalid.
+    """Parse report-date text into ``TIMESTAMP_NTZ``, time of day kept; null when invalid.
 
-    Date-only text gives midnight.  The hour, minute and second of the
-    timed form are kept, so callers choose the grain (see
-    :func:`parse_report_date`).
+    Date-only text gives midnight.  The instant is the day plus a
+    day-time interval, so it never depends on the session time zone or
+    on daylight-saving gaps.
     """
-    c = F.col(col) if isinstance(col, str) else col
-    text = c.cast("string")
-    norm = F.when(text.rlike(DASH_DATE_PATTERN), text).when(
-        text.rlike(SLASH_DATE_PATTERN), F.translate(text, "/", "-")
-    )
+    text = _text(col)
+    day = parse_report_date(text)
+    clock = F.split(F.substring_index(text, " ", -1), ":")
+    timed = F.size(clock) == 3
 
     def part(i: int) -> Column:
-        return F.nullif(F.regexp_extract(norm, DASH_DATE_PATTERN, i), F.lit("")).cast("int")
-
-    # make_timestamp reads second 60 as the next minute; that is not a real time.
-    return F.when(
-        norm.isNotNull() & (F.coalesce(part(6), F.lit(0)) < 60),
-        F.try_make_timestamp_ntz(
-            part(1),
-            part(2),
-            part(3),
-            F.coalesce(part(4), F.lit(0)),
-            F.coalesce(part(5), F.lit(0)),
-            F.coalesce(part(6), F.lit(0)).cast("decimal(16,6)"),
-        ),
-    )
+        return F.when(timed, F.try_element_at(clock, F.lit(i)).cast("int")).otherwise(F.lit(0))
 
-
-def parse_report_date(col: Column | str) -> Column:
-    """Parse report-date text into a ``DATE`` (time of day dropped)."""
-    return parse_report_ts(col).cast("date")
+    return day.cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), part(1), part(2), part(3))
 
 
 def month_key(col: Column | str) -> Column:

@@ -31,11 +31,17 @@ def run_folder(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/casepanel/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into the reliable checkpoint folder and cut its lineage.
-
-    Used for small, reused intermediates (roll-ups bounded by calendar x
-    districts) that several branches of one result read.
+def materialize(df: DataFrame, name: str = "intermediate") -> DataFrame:
+    """Write ``df`` once as a Parquet table under the checkpoint root and read it back.
+
+    Used for reused intermediates (such as the panel roll-up) that several
+    branches of one result read: the input is scanned once, every branch
+    reads the compact columnar table, and the lineage is cut, so a lost
+    executor never forces a rescan of the raw input.  Parquet rather than
+    an RDD checkpoint: it is written in a single pass and read back
+    vectorised.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = run_folder(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
