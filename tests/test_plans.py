@@ -41,3 +41,21 @@ def test_top_k_is_take_ordered(spark, small):
 def test_rankings_are_partial_aggregates(spark, small):
     text = plan_text(reports.district_latest_summary(spark, small))
     assert "HashAggregate" in text and "partial_max" in text
+
+
+def test_latest_day_prunes_stored_partitions(spark, scratch):
+    from helpers import FX1
+
+    from casepanel.operators import snapshot
+    from casepanel.plans import jobs
+    from casepanel.sources.reports import REPORT_SCHEMA
+    from casepanel.sources.tables import read_table
+
+    rows = [(a, b, str(c), str(d), str(e), None, None, None, None, None, None, f, "f1", i, None)
+            for i, (a, b, c, d, e, f) in enumerate(FX1)]
+    jobs.ingest_reports(spark, spark.createDataFrame(rows, REPORT_SCHEMA), scratch)
+    stored = read_table(spark, f"{scratch}/panel", jobs.PANEL_SCHEMA)
+    snap = snapshot.latest_snapshot(stored)
+    assert snap.count() == 3
+    text = plan_text(snap)
+    assert "PartitionFilters: [isnotnull(report_date" in text and "Subquery" in text
