@@ -15,7 +15,7 @@ from casepanel.operators import clean, corrections
 from casepanel.operators import overview as ov
 from casepanel.plans.reports import bound_reports
 from casepanel.session import materialize, run_folder
-from casepanel.sources.tables import read_batches, write_batch
+from casepanel.sources.tables import compact, read_merged, write_batch
 
 UPSERT_SCHEMA = (
     "report_date DATE, district STRING, daily_new BIGINT, cumulative BIGINT, active BIGINT, "
@@ -37,7 +37,12 @@ def merge_upserts(rows: DataFrame, table: str, batch_id: int) -> None:
 
 def read_upserted(spark: SparkSession, table: str) -> DataFrame:
     """The stored upsert table: one row per key, its latest loaded version."""
-    return corrections.latest_versions(read_batches(spark, table, UPSERT_SCHEMA).drop("batch_id"))
+    return read_merged(spark, table, UPSERT_SCHEMA, corrections.latest_versions)
+
+
+def compact_upserts(spark: SparkSession, table: str, batch_id: int) -> None:
+    """Fold batches up to ``batch_id`` into a committed snapshot, so reads stay bounded."""
+    compact(spark, table, UPSERT_SCHEMA, corrections.latest_versions, batch_id)
 
 
 def panel_upsert_latest(spark: SparkSession, data_dir: str) -> DataFrame:

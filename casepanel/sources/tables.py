@@ -44,3 +44,36 @@ def read_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
 def read_batches(spark: SparkSession, table: str, schema: str) -> DataFrame:
     """All batches of a batch-keyed table, with their ``batch_id``."""
     return read_table(spark, table, f"{schema}, batch_id BIGINT").withColumn("batch_id", F.col("batch_id").cast("long"))
+
+
+# Compaction of batch-keyed tables whose rows merge by key (sums, maxima, latest versions).
+# A snapshot ``_snapshots/upto=<n>`` holds the merged rows of batches 0..n; it becomes visible only
+# once its marker ``_commits/upto=<n>`` is written, so a stop mid-write leaves readers on the
+# previous snapshot.  Readers merge the latest committed snapshot with the batches after it, so a
+# read touches a bounded number of folders however long the stream has run.
+
+
+def _latest_snapshot_id(spark: SparkSession, table: str) -> int | None:
+    marks = read_table(spark, f"{table}/_commits", "done BOOLEAN, upto BIGINT")
+    value = marks.agg(F.max("upto")).first()[0]
+    return None if value is None else int(value)
+
+
+def read_merged(spark: SparkSession, table: str, schema: str, merge) -> DataFrame:
+    """A batch-keyed table reduced by ``merge``: latest committed snapshot plus later batches."""
+    base = _latest_snapshot_id(spark, table)
+    batches = read_batches(spark, table, schema)
+    if base is None:
+        return merge(batches.drop("batch_id"))
+    later = batches.where(F.col("batch_id") > base).drop("batch_id")
+    snap = spark.read.schema(schema).parquet(f"{table}/_snapshots/upto={base}")
+    return merge(snap.unionByName(later))
+
+
+def compact(spark: SparkSession, table: str, schema: str, merge, batch_id: int) -> None:
+    """Write the merged rows of batches up to ``batch_id`` as a snapshot, then commit it."""
+    merged = read_merged(spark, table, schema, merge)
+    merged.write.mode("overwrite").parquet(f"{table}/_snapshots/upto={batch_id}")
+    spark.createDataFrame([(True,)], "done BOOLEAN").write.mode("overwrite").parquet(
+        f"{table}/_commits/upto={batch_id}"
+    )

@@ -29,7 +29,7 @@ from casepanel.operators import clean, corrections
 from casepanel.operators import overview as ov
 from casepanel.sources.reports import LINEAGE, REPORT_SCHEMA, bind_columns
 from casepanel.plans.workbooks import clean_workbook_rows
-from casepanel.sources.tables import read_batches, write_batch
+from casepanel.sources.tables import compact, read_batches, read_merged, write_batch
 from casepanel.sources.workbooks import decode_workbooks, unreadable_files, workbook_rows
 
 ROLLUP_SCHEMA = (
@@ -96,26 +96,38 @@ def run_to_end(query: StreamingQuery) -> None:
 # Roll-up stream: the state behind every streamed dashboard figure.
 
 
-def start_rollup(stream: DataFrame, store: str, checkpoint: str) -> StreamingQuery:
+# Every this many batches a stream folds its batch tables into a committed snapshot.
+COMPACT_EVERY = 16
+
+
+def merge_rollups(parts: DataFrame) -> DataFrame:
+    """Merge roll-up rows of the same key: counts and sums add, maxima take the maximum."""
+    return parts.groupBy(*ov.ROLLUP_KEYS).agg(
+        F.sum("rows").alias("rows"),
+        F.sum("daily_new").alias("daily_new"),
+        F.sum("cumulative").alias("cumulative"),
+        F.max("max_cumulative").alias("max_cumulative"),
+        F.max("max_active").alias("max_active"),
+    )
+
+
+def start_rollup(
+    stream: DataFrame, store: str, checkpoint: str, compact_every: int = COMPACT_EVERY
+) -> StreamingQuery:
     """Clean arriving report rows and write each batch's roll-up to ``store/rollup``."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         panel = clean.clean_panel(bind_columns(batch, keep=LINEAGE)).select(*clean.PANEL_COLUMNS)
         write_batch(ov.panel_rollup(panel).coalesce(1), f"{store}/rollup", batch_id)
+        if compact_every and batch_id % compact_every == compact_every - 1:
+            compact(batch.sparkSession, f"{store}/rollup", ROLLUP_SCHEMA, merge_rollups, batch_id)
 
     return _run(stream, handle, checkpoint, "panel_rollup")
 
 
 def merged_rollup(spark: SparkSession, store: str) -> DataFrame:
     """The roll-up of every arrived row: batch roll-ups merged per key."""
-    parts = read_batches(spark, f"{store}/rollup", ROLLUP_SCHEMA)
-    return parts.groupBy(*ov.ROLLUP_KEYS).agg(
-        F.sum("rows").alias("rows"),
-        F.sum("daily_new").alias("daily_new"),
-        F.sum("cumulative").alias("cumulative"),
-        F.max("max_cumulative").alias("max_cumulative"),
-        F.max("max_active").alias("max_active"),
-    )
+    return read_merged(spark, f"{store}/rollup", ROLLUP_SCHEMA, merge_rollups)
 
 
 # Clean-panel sink: every arriving row appended once, to the panel or the quarantine.
@@ -154,20 +166,24 @@ UPSERT_SCHEMA = (
 )
 
 
-def start_upserts(stream: DataFrame, store: str, checkpoint: str) -> StreamingQuery:
+def start_upserts(
+    stream: DataFrame, store: str, checkpoint: str, compact_every: int = COMPACT_EVERY
+) -> StreamingQuery:
     """Merge each batch's clean rows into ``store/upserts`` keyed on (report_date, district)."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = clean.clean_panel(bind_columns(batch, keep=LINEAGE), keep=["source_file", "sheet_row", "loaded_at"])
         winners = corrections.latest_versions(rows.select(*corrections.VERSIONED_COLUMNS))
         write_batch(winners, f"{store}/upserts", batch_id)
+        if compact_every and batch_id % compact_every == compact_every - 1:
+            compact(batch.sparkSession, f"{store}/upserts", UPSERT_SCHEMA, corrections.latest_versions, batch_id)
 
     return _run(stream, handle, checkpoint, "upsert_panel")
 
 
 def upserted_panel(spark: SparkSession, store: str) -> DataFrame:
     """The stored upsert table: per key, the latest loaded version over all batches."""
-    return corrections.latest_versions(read_batches(spark, f"{store}/upserts", UPSERT_SCHEMA).drop("batch_id"))
+    return read_merged(spark, f"{store}/upserts", UPSERT_SCHEMA, corrections.latest_versions)
 
 
 # Workbook folder stream.

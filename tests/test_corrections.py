@@ -7,7 +7,7 @@ import datetime as dt
 from helpers import as_tuples
 
 from casepanel.operators import corrections
-from casepanel.plans.corrections import UPSERT_SCHEMA, merge_upserts, read_upserted
+from casepanel.plans.corrections import UPSERT_SCHEMA, compact_upserts, merge_upserts, read_upserted
 
 D = dt.date(2022, 3, 31)
 
@@ -42,6 +42,8 @@ def test_batched_merge_equals_one_merge(spark, scratch):
         table = f"{scratch}/{name}"
         for i, t in enumerate(order):
             merge_upserts(df.where(df.loaded_at == t), table, i)
+            if i == 1:
+                compact_upserts(spark, table, i)
         assert sorted(as_tuples(read_upserted(spark, table))) == whole
 
 

@@ -54,3 +54,16 @@ def test_replayed_batch_is_not_counted_twice(spark, scratch):
 
 def test_sheet_helper_is_consistent(spark):
     assert sheet(spark, FX1).count() == 9
+
+
+def test_compaction_keeps_results(spark, scratch):
+    landing, store, ckpt = f"{scratch}/landing", f"{scratch}/store", f"{scratch}/ckpt"
+    for i, rows in enumerate([FX1[:3], FX2[:4], FX2[4:], FX1[3:]]):
+        raw_rows(spark, rows, f"w{i}").coalesce(1).write.mode("append").parquet(landing)
+    sr.run_to_end(sr.start_rollup(sr.report_stream(spark, landing, 1), store, ckpt, compact_every=2))
+    batch = spark.read.schema(REPORT_SCHEMA).parquet(landing)
+    panel = clean.clean_panel(bind_columns(batch, keep=LINEAGE)).select(*clean.PANEL_COLUMNS)
+    assert as_tuples(views.daily_trend(sr.merged_rollup(spark, store))) == as_tuples(trends.daily_trend(panel))
+    import os
+
+    assert sorted(os.listdir(f"{store}/rollup/_commits")) == ["upto=1", "upto=3"]
