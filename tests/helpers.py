@@ -21,8 +21,8 @@ def as_tuples(df: DataFrame) -> list[tuple]:
     return [tuple(r) for r in df.collect()]
 
 
-# Fixture FX1: a clean panel across a month boundary.
-FX1 = [
+# A clean panel across a month boundary.
+MONTH_EDGE = [
     ("2022-01-31", "North", 5, 5, 5, "low"),
     ("2022-01-31", "South", 3, 3, 3, "low"),
     ("2022-01-31", "West", 0, 0, 0, "low"),
@@ -34,8 +34,8 @@ FX1 = [
     ("2022-02-02", "West", 3, 5, 4, "low"),
 ]
 
-# Fixture FX2: a dirty panel (bad dates, fractions, repeats, blanks, a null district).
-FX2 = [
+# A dirty panel (bad dates, fractions, repeats, blanks, a null district).
+DIRTY = [
     ("2022-03-30", "East", "4", "500", "70", "low"),
     ("not-a-date", "North", "999", "999", "999", "high"),
     (None, "South", "999", "999", "999", "high"),

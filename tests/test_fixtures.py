@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
-from helpers import FX1, FX2, as_tuples, sheet
+from helpers import MONTH_EDGE, DIRTY, as_tuples, sheet
 
 from casepanel.operators import clean, overview, payloads, risk, snapshot, trends
 
@@ -15,13 +15,13 @@ def D(s: str) -> dt.date:
 
 
 @pytest.fixture(scope="module")
-def fx1(spark):
-    return clean.clean_panel(sheet(spark, FX1))
+def month_edge(spark):
+    return clean.clean_panel(sheet(spark, MONTH_EDGE))
 
 
 @pytest.fixture(scope="module")
-def fx2(spark):
-    return clean.clean_panel(sheet(spark, FX2))
+def dirty(spark):
+    return clean.clean_panel(sheet(spark, DIRTY))
 
 
 def results(panel):
@@ -45,7 +45,7 @@ def results(panel):
     }
 
 
-EXPECTED_FX1 = {
+EXPECTED_MONTH_EDGE = {
     "daily_trend": [(D("2022-01-31"), 8, 8), (D("2022-02-01"), 16, 24), (D("2022-02-02"), 12, 36)],
     "monthly_new": [("2022-01", 8), ("2022-02", 28)],
     "district_cumulative": [("North", 16), ("South", 15), ("West", 5)],
@@ -62,7 +62,7 @@ EXPECTED_FX1 = {
     "dominant_risk": [("mid", 66.7)],
 }
 
-EXPECTED_FX2 = {
+EXPECTED_DIRTY = {
     "daily_trend": [(D("2022-03-30"), 4, 500), (D("2022-03-31"), 14, 362)],
     "monthly_new": [("2022-03", 18)],
     "district_cumulative": [("North", 105), ("South", 105), ("West", 0)],
@@ -80,18 +80,18 @@ EXPECTED_FX2 = {
 }
 
 
-@pytest.mark.parametrize("name", sorted(EXPECTED_FX1))
-def test_fx1(fx1, name):
-    assert as_tuples(results(fx1)[name]) == EXPECTED_FX1[name]
+@pytest.mark.parametrize("name", sorted(EXPECTED_MONTH_EDGE))
+def test_month_edge(month_edge, name):
+    assert as_tuples(results(month_edge)[name]) == EXPECTED_MONTH_EDGE[name]
 
 
-@pytest.mark.parametrize("name", sorted(EXPECTED_FX2))
-def test_fx2(fx2, name):
-    assert as_tuples(results(fx2)[name]) == EXPECTED_FX2[name]
+@pytest.mark.parametrize("name", sorted(EXPECTED_DIRTY))
+def test_dirty(dirty, name):
+    assert as_tuples(results(dirty)[name]) == EXPECTED_DIRTY[name]
 
 
-def test_overview_matches_its_parts(fx1, fx2):
-    for panel, exp in ((fx1, EXPECTED_FX1), (fx2, EXPECTED_FX2)):
+def test_overview_matches_its_parts(month_edge, dirty):
+    for panel, exp in ((month_edge, EXPECTED_MONTH_EDGE), (dirty, EXPECTED_DIRTY)):
         row = overview.overview(panel).collect()
         assert len(row) == 1
         r = row[0]
@@ -106,16 +106,16 @@ def test_overview_matches_its_parts(fx1, fx2):
 
 def test_narrow_sheets(spark):
     for width in (11, 5):
-        panel = clean.clean_panel(sheet(spark, FX1, width))
+        panel = clean.clean_panel(sheet(spark, MONTH_EDGE, width))
         assert as_tuples(risk.risk_distribution(snapshot.latest_snapshot(panel))) == []
         ov = overview.overview(panel).collect()[0]
         assert (ov.risk_main_level, ov.risk_main_pct) == ("", 0.0)
         assert ov.cum_top_district == "North" and ov.active_total == 25
-    panel = clean.clean_panel(sheet(spark, FX1, 4))
+    panel = clean.clean_panel(sheet(spark, MONTH_EDGE, 4))
     ov = overview.overview(panel).collect()[0]
     assert ov.active_total == 0 and (ov.active_top_district, ov.active_top_value) == ("North", 0)
     with pytest.raises(ValueError):
-        clean.clean_panel(sheet(spark, FX1, 3))
+        clean.clean_panel(sheet(spark, MONTH_EDGE, 3))
 
 
 def test_empty_and_null_districts(spark):
@@ -123,7 +123,7 @@ def test_empty_and_null_districts(spark):
     assert overview.overview(empty).count() == 0
     assert trends.date_range(empty).count() == 0
     assert as_tuples(payloads.trend_payload(trends.daily_trend(empty, ordered=False))) == [([], [], [])]
-    nulls = clean.clean_panel(sheet(spark, [(a, None, b, c, d, e) for a, _, b, c, d, e in FX1]))
+    nulls = clean.clean_panel(sheet(spark, [(a, None, b, c, d, e) for a, _, b, c, d, e in MONTH_EDGE]))
     ov = overview.overview(nulls).collect()[0]
     assert (ov.active_top_district, ov.active_top_value, ov.active_total) == ("", 0, 0)
     assert (ov.cum_top_district, ov.cum_top_value) == ("", 0)
@@ -153,7 +153,7 @@ def test_top_k_ties(spark):
 
 
 def test_raw_daily_trend(spark):
-    # Fixture FX6: measures are summed uncoerced, fractions kept, then dates parsed.
+    # Measures are summed uncoerced, fractions kept, then dates parsed.
     rows = [
         ("2022-01-01", "North", "1.5", "10", None, None),
         ("2022-01-01", "South", "2.5", "20", None, None),
@@ -169,11 +169,11 @@ def test_raw_daily_trend(spark):
     ]
 
 
-def test_payload_alignment(fx1):
-    snap = snapshot.latest_snapshot(fx1)
+def test_payload_alignment(month_edge):
+    snap = snapshot.latest_snapshot(month_edge)
     figures = snapshot.district_figures(snap)
-    p = payloads.district_active_payload(snapshot.latest_date(fx1), figures).collect()[0]
+    p = payloads.district_active_payload(snapshot.latest_date(month_edge), figures).collect()[0]
     assert p.stat_date == "2022-02-02"
     assert list(zip(p.districts, p.values)) == [("South", 12), ("North", 9), ("West", 4)]
-    t = payloads.trend_payload(trends.daily_trend(fx1, ordered=False)).collect()[0]
+    t = payloads.trend_payload(trends.daily_trend(month_edge, ordered=False)).collect()[0]
     assert t.dates == ["2022-01-31", "2022-02-01", "2022-02-02"] and t.cumulative == [8, 24, 36]

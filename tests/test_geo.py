@@ -1,10 +1,10 @@
-"""Boundary files, the heat scale and the map table (fixture FX5)."""
+"""Boundary files, the heat scale and the map table ."""
 
 from __future__ import annotations
 
 import json
 
-from helpers import FX1, as_tuples, sheet
+from helpers import MONTH_EDGE, as_tuples, sheet
 
 from casepanel.operators import clean, geo, snapshot
 
@@ -29,11 +29,11 @@ def files(spark, rows):
 
 
 def active_fx1(spark):
-    snap = snapshot.latest_snapshot(clean.clean_panel(sheet(spark, FX1)))
+    snap = snapshot.latest_snapshot(clean.clean_panel(sheet(spark, MONTH_EDGE)))
     return snapshot.district_figures(snap).select("district", "active")
 
 
-def test_boundary_map_fx5(spark):
+def test_boundary_map_shapes(spark):
     multi = {"type": "MultiPolygon", "coordinates": [poly(5)["coordinates"]]}
     body = collection([({"name": "North"}, poly(0)), ({"name": "West"}, multi), ({"name": "Island"}, poly(9))])
     shapes = geo.read_boundaries(files(spark, [("a.geojson", body)]))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 
-from helpers import FX2, as_tuples
+from helpers import DIRTY, as_tuples
 
 from casepanel.operators import clean, payloads
 from casepanel.plans import jobs
@@ -21,7 +21,7 @@ def raw_reports(spark, files: dict[str, list[tuple]]):
 
 
 def test_ingest_counts_and_rerun(spark, scratch):
-    raw = raw_reports(spark, {"f1.xlsx": FX2})
+    raw = raw_reports(spark, {"f1.xlsx": DIRTY})
     m1 = jobs.ingest_reports(spark, raw, scratch)
     assert m1 == {"rows_read": 8, "rows_written": 6, "rows_quarantined": 2}
     m2 = jobs.ingest_reports(spark, raw, scratch)
@@ -34,8 +34,8 @@ def test_ingest_counts_and_rerun(spark, scratch):
 
 
 def test_incremental_refresh_survives_a_stop(spark, scratch):
-    first = {"f1.xlsx": FX2[:4], "f2.xlsx": FX2[4:6]}
-    later = {**first, "f3.xlsx": FX2[6:]}
+    first = {"f1.xlsx": DIRTY[:4], "f2.xlsx": DIRTY[4:6]}
+    later = {**first, "f3.xlsx": DIRTY[6:]}
     assert jobs.refresh_panel(spark, raw_reports(spark, first), scratch) == 0
     # A run that stops after writing its rows but before its commit leaves nothing visible...
     raw = raw_reports(spark, later)
@@ -56,7 +56,7 @@ def test_incremental_refresh_survives_a_stop(spark, scratch):
 
 
 def test_documents_round_trip(spark, scratch):
-    raw = raw_reports(spark, {"f1.xlsx": FX2})
+    raw = raw_reports(spark, {"f1.xlsx": DIRTY})
     panel = clean.clean_panel(bind_columns(raw, keep=LINEAGE)).select(*clean.PANEL_COLUMNS)
     jobs.write_documents(jobs.dashboard_documents(panel), scratch)
     docs = {r.route: json.loads(r.payload) for r in jobs.read_documents(spark, scratch).collect()}

@@ -44,7 +44,7 @@ def test_rankings_are_partial_aggregates(spark, small):
 
 
 def test_latest_day_prunes_stored_partitions(spark, scratch):
-    from helpers import FX1
+    from helpers import MONTH_EDGE
 
     from casepanel.operators import snapshot
     from casepanel.plans import jobs
@@ -52,7 +52,7 @@ def test_latest_day_prunes_stored_partitions(spark, scratch):
     from casepanel.sources.tables import read_table
 
     rows = [(a, b, str(c), str(d), str(e), None, None, None, None, None, None, f, "f1", i, None)
-            for i, (a, b, c, d, e, f) in enumerate(FX1)]
+            for i, (a, b, c, d, e, f) in enumerate(MONTH_EDGE)]
     jobs.ingest_reports(spark, spark.createDataFrame(rows, REPORT_SCHEMA), scratch)
     stored = read_table(spark, f"{scratch}/panel", jobs.PANEL_SCHEMA)
     snap = snapshot.latest_snapshot(stored)

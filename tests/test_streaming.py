@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from helpers import FX1, FX2, as_tuples, sheet
+from helpers import MONTH_EDGE, DIRTY, as_tuples, sheet
 
 from casepanel.operators import clean, trends
 from casepanel.sources.reports import REPORT_SCHEMA, LINEAGE, bind_columns
@@ -21,7 +21,7 @@ def raw_rows(spark, rows, source):
 
 def test_rollup_stream_with_restart(spark, scratch):
     landing, store, ckpt = f"{scratch}/landing", f"{scratch}/store", f"{scratch}/ckpt"
-    waves = [raw_rows(spark, FX1[:3], "a"), raw_rows(spark, FX2, "b"), raw_rows(spark, FX1[3:], "c")]
+    waves = [raw_rows(spark, MONTH_EDGE[:3], "a"), raw_rows(spark, DIRTY, "b"), raw_rows(spark, MONTH_EDGE[3:], "c")]
     waves[0].coalesce(1).write.mode("append").parquet(landing)
     sr.run_to_end(sr.start_rollup(sr.report_stream(spark, landing, 1), store, ckpt))
     for w in waves[1:]:
@@ -40,7 +40,7 @@ def test_rollup_stream_with_restart(spark, scratch):
 
 def test_replayed_batch_is_not_counted_twice(spark, scratch):
     landing, store, ckpt = f"{scratch}/landing", f"{scratch}/store", f"{scratch}/ckpt"
-    raw_rows(spark, FX2, "b").coalesce(1).write.mode("append").parquet(landing)
+    raw_rows(spark, DIRTY, "b").coalesce(1).write.mode("append").parquet(landing)
     sr.run_to_end(sr.start_clean_sink(sr.report_stream(spark, landing), store, ckpt))
     # A replay of batch 0 (as after a crash before its commit) overwrites its own output.
     batch = spark.read.schema(REPORT_SCHEMA).parquet(landing)
@@ -53,12 +53,12 @@ def test_replayed_batch_is_not_counted_twice(spark, scratch):
 
 
 def test_sheet_helper_is_consistent(spark):
-    assert sheet(spark, FX1).count() == 9
+    assert sheet(spark, MONTH_EDGE).count() == 9
 
 
 def test_compaction_keeps_results(spark, scratch):
     landing, store, ckpt = f"{scratch}/landing", f"{scratch}/store", f"{scratch}/ckpt"
-    for i, rows in enumerate([FX1[:3], FX2[:4], FX2[4:], FX1[3:]]):
+    for i, rows in enumerate([MONTH_EDGE[:3], DIRTY[:4], DIRTY[4:], MONTH_EDGE[3:]]):
         raw_rows(spark, rows, f"w{i}").coalesce(1).write.mode("append").parquet(landing)
     sr.run_to_end(sr.start_rollup(sr.report_stream(spark, landing, 1), store, ckpt, compact_every=2))
     batch = spark.read.schema(REPORT_SCHEMA).parquet(landing)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
-from helpers import FX1, as_tuples
+from helpers import MONTH_EDGE, as_tuples
 from xlsx import header, workbook
 
 from casepanel.operators import overview, trends
@@ -66,11 +66,11 @@ def test_unreadable_files_are_listed(spark):
     assert [r.path for r in workbook_rows(decoded).collect()] == ["good.xlsx"]
 
 
-def test_split_workbooks_give_fx1_results(spark):
-    # FX1 split into one workbook per report day, with dates as serials.
+def test_split_workbooks_give_month_edge_results(spark):
+    # MONTH_EDGE split into one workbook per report day, with dates as serials.
     by_day: dict[str, dict] = {}
     base = dt.date(1899, 12, 30)
-    for d, district, new, cum, act, risk in FX1:
+    for d, district, new, cum, act, risk in MONTH_EDGE:
         rows = by_day.setdefault(d, {1: header(12)})
         serial = (dt.date.fromisoformat(d) - base).days
         rows[len(rows) + 1] = {0: ("date", serial), 1: district, 2: new, 3: cum, 4: act, 11: risk}
