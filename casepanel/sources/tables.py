@@ -19,10 +19,12 @@ def write_day_partitioned(df: DataFrame, path: str, mode: str = "overwrite") ->
 
     Rows are range-partitioned on the day first, so each task writes a
     contiguous run of days instead of a small file into every day's
-    folder; a heavy day still spreads over several tasks because the
-    range bounds are sampled.
+    folder.  The range key ends with a hash of the whole row, so even a
+    single (day, district) holding a large share of the rows is split
+    over several tasks; the hash is deterministic, so a retried task
+    receives exactly the rows of the first attempt.
     """
-    clustered = df.repartitionByRange("report_date", "district")
+    clustered = df.repartitionByRange("report_date", "district", F.xxhash64(*df.columns))
     clustered.write.mode(mode).partitionBy("report_date").parquet(path)
 
 
