@@ -18,7 +18,7 @@ FEATURES_SCHEMA = "features array<struct<properties: map<string,string>, geometr
 
 def read_geojson_folder(spark: SparkSession, path: str) -> DataFrame:
     """A folder of GeoJSON files as ``(file_id, path, modified_at, body)``, one row per file."""
-    files = spark.read.option("wholetext", True).text(path)
+    files = spark.read.text(path, wholetext=True)
     return files.select(
         F.xxhash64(F.col("_metadata.file_path")).alias("file_id"),
         F.col("_metadata.file_path").alias("path"),

@@ -46,9 +46,16 @@ def bind_columns(raw: DataFrame, cells: int = SHEET_CELLS, keep: list[str] | Non
     width = min(cells, len(raw.columns))
     if width < 4:
         raise ValueError(f"a report sheet needs at least 4 columns, got {len(raw.columns)}")
-    bound = [F.col(f"`{raw.columns[i]}`").cast("string").alias(f"c{i}") for i in range(width)]
-    kept = [F.col(f"`{k}`") for k in (keep or []) if k in raw.columns[width:]]
-    return raw.select(*bound, *kept)
+    keep = keep or []
+    # Rename every column by position first, so duplicate or dotted headers are never looked up.
+    names = [
+        f"c{i}" if i < width else (c if c in keep and raw.columns.count(c) == 1 else f"_extra{i}")
+        for i, c in enumerate(raw.columns)
+    ]
+    renamed = raw.toDF(*names)
+    bound = [F.col(f"c{i}").cast("string").alias(f"c{i}") for i in range(width)]
+    kept = [F.col(k) for k in keep if k in names[width:]]
+    return renamed.select(*bound, *kept)
 
 
 def read_bound_reports(spark: SparkSession, path: str) -> DataFrame:

@@ -67,3 +67,29 @@ def test_compaction_keeps_results(spark, scratch):
     import os
 
     assert sorted(os.listdir(f"{store}/rollup/_commits")) == ["upto=1", "upto=3"]
+
+
+def test_workbook_stream_equals_batch_ingest(spark, scratch):
+    import datetime as dt
+
+    from xlsx import header, workbook
+
+    from casepanel.plans.workbooks import clean_workbook_rows
+    from casepanel.sources.workbooks import decode_workbooks, unreadable_files, workbook_rows
+
+    good = workbook({1: header(12), 2: {0: ("date", 44651), 1: "North", 2: 3, 3: 9, 4: 2, 11: "low"}})
+    narrow = workbook({1: header(5), 2: {0: ("inline", "2022-3-30"), 1: "South", 2: "2.5", 3: 4, 4: 1}})
+    files = [("a.xlsx", good), ("b.xlsx", b"truncated"), ("c.xlsx", narrow)]
+    schema = "file_id BIGINT, path STRING, modified_at TIMESTAMP_NTZ, length BIGINT, content BINARY"
+    table = spark.createDataFrame(
+        [(i, p, dt.datetime(2022, 4, 1 + i), len(c), c) for i, (p, c) in enumerate(files)], schema
+    )
+    landing, store, ckpt = f"{scratch}/landing", f"{scratch}/store", f"{scratch}/ckpt"
+    for i in range(len(files)):
+        table.where(table.file_id == i).coalesce(1).write.mode("append").parquet(landing)
+    sr.run_to_end(sr.start_workbook_ingest(sr.workbook_stream(spark, landing, 1), store, ckpt))
+    decoded = decode_workbooks(table)
+    want = sorted(as_tuples(clean_workbook_rows(workbook_rows(decoded))))
+    assert sorted(as_tuples(sr.ingested_workbooks(spark, store))) == want
+    assert as_tuples(sr.unreadable_arrivals(spark, store)) == as_tuples(unreadable_files(decoded))
+    assert [r.risk_level for r in sr.ingested_workbooks(spark, store).orderBy("path").collect()] == ["low", ""]
