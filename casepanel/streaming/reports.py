@@ -118,7 +118,7 @@ def start_rollup(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         panel = clean.clean_panel(bind_columns(batch, keep=LINEAGE)).select(*clean.PANEL_COLUMNS)
-        write_batch(ov.panel_rollup(panel).coalesce(1), f"{store}/rollup", batch_id)
+        write_batch(ov.panel_rollup(panel), f"{store}/rollup", batch_id)
         if compact_every and batch_id % compact_every == compact_every - 1:
             compact(batch.sparkSession, f"{store}/rollup", ROLLUP_SCHEMA, merge_rollups, batch_id)
 
