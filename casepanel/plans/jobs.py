@@ -2,8 +2,9 @@
 
 Jobs write into folders they are given (or a fresh folder under the
 session's checkpoint root) and return what they stored, read back.
-Row counts are gathered with ``DataFrame.observe`` while the data is
-written, never by an extra pass.
+Rows read and quarantined are counted with ``DataFrame.observe`` while
+the quarantine is written; rows written are counted from the stored
+table's files.
 """
 
 from __future__ import annotations

@@ -17,6 +17,17 @@ def sheet(spark: SparkSession, rows: list[tuple], width: int = 12) -> DataFrame:
     return df.select(*df.columns[:width])
 
 
+def plan_text(df: DataFrame) -> str:
+    """The formatted physical plan, as ``explain`` prints it."""
+    import contextlib
+    import io
+
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        df.explain(mode="formatted")
+    return buf.getvalue()
+
+
 def as_tuples(df: DataFrame) -> list[tuple]:
     return [tuple(r) for r in df.collect()]
 

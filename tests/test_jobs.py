@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 
-from helpers import DIRTY, as_tuples
+from helpers import DIRTY, as_tuples, plan_text
 
 from casepanel.operators import clean, payloads
 from casepanel.plans import jobs
@@ -29,7 +29,7 @@ def test_ingest_counts_and_rerun(spark, scratch):
     stored = read_table(spark, f"{scratch}/panel", jobs.PANEL_SCHEMA)
     assert stored.count() == 6
     # Reading one day touches only that day's folder.
-    plan = stored.where("report_date = DATE'2022-03-30'")._jdf.queryExecution().executedPlan().toString()
+    plan = plan_text(stored.where("report_date = DATE'2022-03-30'"))
     assert "PartitionFilters: [isnotnull(report_date" in plan
 
 

@@ -6,6 +6,8 @@ import os
 
 import pytest
 
+from helpers import plan_text
+
 from casepanel.plans import reports
 
 
@@ -14,10 +16,6 @@ def small(data_root):
     return os.path.join(data_root, "sf0.001")
 
 
-def plan_text(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
-
-
 def test_scan_reads_only_needed_columns(spark, small):
     text = plan_text(reports.daily_trend(spark, small))
     read_schema = [line for line in text.splitlines() if "ReadSchema" in line][0]
@@ -32,9 +30,8 @@ def test_no_python_in_report_queries(spark, small, name):
 
 
 def test_top_k_is_take_ordered(spark, small):
-    logical = reports.top_cumulative(spark, small)._jdf.queryExecution().optimizedPlan().toString()
-    assert "GlobalLimit 10" in logical
     text = plan_text(reports.top_cumulative(spark, small))
+    assert "TakeOrderedAndProject" in text and "Arguments: 10," in text
     assert "TakeOrderedAndProject" in text
 
 
@@ -58,4 +55,4 @@ def test_latest_day_prunes_stored_partitions(spark, scratch):
     snap = snapshot.latest_snapshot(stored)
     assert snap.count() == 3
     text = plan_text(snap)
-    assert "PartitionFilters: [isnotnull(report_date" in text and "Subquery" in text
+    assert "PartitionFilters: [isnotnull(report_date" in text and "subquery" in text.lower()
