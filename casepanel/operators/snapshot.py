@@ -75,3 +75,26 @@ def leader(figures: DataFrame, measure: str, district_alias: str, value_alias: s
         F.coalesce(F.col("b.district"), F.lit("")).alias(district_alias),
         F.coalesce(F.col(f"b.{measure}"), F.lit(0).cast("long")).alias(value_alias),
     )
+
+
+def districts_missing_latest(panel: DataFrame) -> DataFrame:
+    """Districts with rows on earlier days but none on the global latest day.
+
+    These districts drop out of every snapshot figure (nothing is carried
+    forward), so this lists them with their last report day and how many
+    days behind the latest day it is.  One keyed aggregation with partial
+    aggregation; the latest day is a scalar subquery.
+    """
+    latest = panel.agg(F.max("report_date")).scalar()
+    last = panel.where(F.col("district").isNotNull()).groupBy("district").agg(
+        F.max("report_date").alias("last_report_date")
+    )
+    return (
+        last.where(F.col("last_report_date") < latest)
+        .select(
+            "district",
+            "last_report_date",
+            F.datediff(latest, F.col("last_report_date")).alias("days_behind"),
+        )
+        .orderBy(F.col("days_behind").desc(), "district")
+    )

@@ -182,6 +182,16 @@ def district_daily_latest_payload(spark: SparkSession, data_dir: str) -> DataFra
     return payloads.ranked_payload(top_daily(spark, data_dir), "daily_new")
 
 
+def panel_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row counts, sums and maxima per (report_date, district, risk_level): the compact dashboard state."""
+    return ov.panel_rollup(panel(spark, data_dir))
+
+
+def districts_missing_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Districts that reported before but not on the global latest day."""
+    return snapshot.districts_missing_latest(panel(spark, data_dir))
+
+
 def heat_scale(spark: SparkSession, data_dir: str) -> DataFrame:
     return geo.heat_scale(_figures(spark, data_dir).select("district", "active"))
 

@@ -365,3 +365,20 @@ INCREMENTAL_PANEL_REFRESH_SQL = with_panel(
 STREAM_CLEAN_PANEL_SINK_SQL = with_panel(
     "SELECT source_file, sheet_row, report_date, district, daily_new, cumulative, active, risk_level FROM panel_ts"
 )
+
+PANEL_ROLLUP_SQL = with_panel(
+    """
+SELECT report_date, district, risk_level, count(*) AS rows,
+       CAST(sum(daily_new) AS BIGINT) AS daily_new, CAST(sum(cumulative) AS BIGINT) AS cumulative,
+       max(cumulative) AS max_cumulative, max(active) AS max_active
+FROM panel GROUP BY report_date, district, risk_level"""
+)
+
+DISTRICTS_MISSING_LATEST_SQL = with_panel(
+    """
+SELECT district, max(report_date) AS last_report_date,
+       CAST(datediff('day', max(report_date), (SELECT max(report_date) FROM panel)) AS INTEGER) AS days_behind
+FROM panel WHERE district IS NOT NULL
+GROUP BY district HAVING max(report_date) < (SELECT max(report_date) FROM panel)
+ORDER BY days_behind DESC, district"""
+)

@@ -177,3 +177,8 @@ def test_payload_alignment(month_edge):
     assert list(zip(p.districts, p.values)) == [("South", 12), ("North", 9), ("West", 4)]
     t = payloads.trend_payload(trends.daily_trend(month_edge, ordered=False)).collect()[0]
     assert t.dates == ["2022-01-31", "2022-02-01", "2022-02-02"] and t.cumulative == [8, 24, 36]
+
+
+def test_districts_missing_latest(dirty, month_edge):
+    assert as_tuples(snapshot.districts_missing_latest(dirty)) == [("East", D("2022-03-30"), 1)]
+    assert as_tuples(snapshot.districts_missing_latest(month_edge)) == []

@@ -29,6 +29,8 @@ CASES = {
     "kpi_captions": (reports.kpi_captions, rsql.KPI_CAPTIONS_SQL),
     "district_active_payload": (reports.district_active_payload, rsql.DISTRICT_ACTIVE_PAYLOAD_SQL),
     "heat_scale": (reports.heat_scale, rsql.HEAT_SCALE_SQL),
+    "panel_rollup": (reports.panel_rollup, rsql.PANEL_ROLLUP_SQL),
+    "districts_missing_latest": (reports.districts_missing_latest, rsql.DISTRICTS_MISSING_LATEST_SQL),
     "duplicate_report_keys": (corrections.duplicate_report_keys, rsql.DUPLICATE_REPORT_KEYS_SQL),
     "panel_upsert_latest": (corrections.panel_upsert_latest, rsql.PANEL_UPSERT_LATEST_SQL),
 }
