@@ -50,3 +50,12 @@ def test_bind_by_position_ignores_headers(spark):
     bound = bind_columns(df)
     assert bound.columns == ["c0", "c1", "c2", "c3", "c4"]
     assert tuple(bound.first()) == ("2022-03-31", "North", "1", "2", "x")
+
+
+def test_missing_folders_name_the_path(spark, scratch):
+    import pytest
+
+    missing = os.path.join(scratch, "no-such-folder")
+    for reader in (read_workbook_folder, read_geojson_folder):
+        with pytest.raises(Exception, match="no-such-folder"):
+            reader(spark, missing).count()
