@@ -142,8 +142,12 @@ def _document(route: str, payload: DataFrame) -> DataFrame:
 
 
 def dashboard_documents(panel: DataFrame) -> DataFrame:
-    """All seven dashboard documents ``(route, payload)`` from one consistent roll-up."""
-    rollup = materialize(ov.panel_rollup(panel))
+    """All seven dashboard documents ``(route, payload)`` from one consistent roll-up of ``panel``."""
+    return documents_from_rollup(materialize(ov.panel_rollup(panel)))
+
+
+def documents_from_rollup(rollup: DataFrame) -> DataFrame:
+    """All seven dashboard documents from a panel roll-up (batch or streamed)."""
     daily = ov.rollup_daily(rollup)
     snap = ov.rollup_snapshot(rollup)
     figures = ov.rollup_district_figures(snap)

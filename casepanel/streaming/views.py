@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from casepanel.operators import overview as ov
 from casepanel.operators.snapshot import top_districts
 from casepanel.operators.trends import months_from_days
+from casepanel.plans.jobs import documents_from_rollup
 
 
 def daily_trend(rollup: DataFrame) -> DataFrame:
@@ -37,5 +38,10 @@ def overview(rollup: DataFrame) -> DataFrame:
     return ov.overview_from_rollup(rollup)
 
 
+def dashboard_documents(rollup: DataFrame) -> DataFrame:
+    """The seven dashboard JSON documents ``(route, payload)`` for the rows arrived so far."""
+    return documents_from_rollup(rollup)
+
+
 def top_cumulative(rollup: DataFrame, k: int = 10) -> DataFrame:
     return top_districts(ov.rollup_district_figures(ov.rollup_snapshot(rollup)), "cumulative", k)
