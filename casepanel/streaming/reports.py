@@ -63,7 +63,8 @@ def workbook_stream(spark: SparkSession, folder: str, files_per_batch: int | Non
     table (``file_id, path, modified_at, length, content``).
     """
     if fmt == "binaryFile":
-        reader = spark.readStream.format("binaryFile").option("pathGlobFilter", "*.xlsx")
+        binary = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
+        reader = spark.readStream.format("binaryFile").schema(binary).option("pathGlobFilter", "*.xlsx")
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         files = reader.load(folder)

@@ -93,3 +93,22 @@ def test_workbook_stream_equals_batch_ingest(spark, scratch):
     assert sorted(as_tuples(sr.ingested_workbooks(spark, store))) == want
     assert as_tuples(sr.unreadable_arrivals(spark, store)) == as_tuples(unreadable_files(decoded))
     assert [r.risk_level for r in sr.ingested_workbooks(spark, store).orderBy("path").collect()] == ["low", ""]
+
+
+def test_workbook_stream_over_a_folder_of_files(spark, scratch):
+    import os
+
+    from xlsx import header, workbook
+
+    folder, store, ckpt = f"{scratch}/books", f"{scratch}/store", f"{scratch}/ckpt"
+    os.makedirs(folder)
+    books = {
+        "d1.xlsx": {1: header(12), 2: {0: ("date", 44651), 1: "North", 2: 1, 3: 9, 4: 2, 11: "low"}},
+        "d2.xlsx": {1: header(4), 2: {0: ("date", 44652), 1: "South", 2: 2, 3: 5}},
+    }
+    for name, rows in books.items():
+        with open(os.path.join(folder, name), "wb") as fh:
+            fh.write(workbook(rows))
+    sr.run_to_end(sr.start_workbook_ingest(sr.workbook_stream(spark, folder, 1, fmt="binaryFile"), store, ckpt))
+    got = sorted((os.path.basename(r.path), r.district, r.active, r.risk_level) for r in sr.ingested_workbooks(spark, store).collect())
+    assert got == [("d1.xlsx", "North", 2, "low"), ("d2.xlsx", "South", 0, "")]
