@@ -3,7 +3,7 @@
 Rows are counted, not districts, and null districts count.  Labels are
 exact text: ``low``, ``Low``, `` low`` and ``低`` are four levels, and
 ``nan`` (a blank cell) is a level like any other.  The empty label means
-the source had no risk column, so such rows are left out.
+the sheet had no risk column, so such rows are left out.
 """
 
 from __future__ import annotations
