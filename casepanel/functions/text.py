@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 # Placeholder shown for an empty label or a missing count.
 EMPTY_MARK = "—"
-# Label given to a blank risk cell, the text a blank cell reads as once made text.
+# Level given to a blank risk cell: a missing value written out as text.
 BLANK_LABEL = "nan"
 
 
