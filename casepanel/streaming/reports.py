@@ -76,13 +76,18 @@ def workbook_stream(spark: SparkSession, folder: str, files_per_batch: int | Non
     return reader.parquet(folder)
 
 
-def _run(stream: DataFrame, handler, checkpoint: str, name: str) -> StreamingQuery:
-    """Start a ``foreachBatch`` query that processes everything available, then stops."""
+# Default trigger: process everything available, then stop.  Pass for example
+# {"processingTime": "1 minute"} to keep a query running.
+CATCH_UP = {"availableNow": True}
+
+
+def _run(stream: DataFrame, handler, checkpoint: str, name: str, trigger: dict | None = None) -> StreamingQuery:
+    """Start a ``foreachBatch`` query with the given trigger (catch up and stop by default)."""
     return (
         stream.writeStream.queryName(name)
         .foreachBatch(handler)
         .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
+        .trigger(**(trigger or CATCH_UP))
         .start()
     )
 
@@ -113,7 +118,7 @@ def merge_rollups(parts: DataFrame) -> DataFrame:
 
 
 def start_rollup(
-    stream: DataFrame, store: str, checkpoint: str, compact_every: int = COMPACT_EVERY
+    stream: DataFrame, store: str, checkpoint: str, compact_every: int = COMPACT_EVERY, trigger: dict | None = None
 ) -> StreamingQuery:
     """Clean arriving report rows and write each batch's roll-up to ``store/rollup``."""
 
@@ -123,7 +128,7 @@ def start_rollup(
         if compact_every and batch_id % compact_every == compact_every - 1:
             compact(batch.sparkSession, f"{store}/rollup", ROLLUP_SCHEMA, merge_rollups, batch_id)
 
-    return _run(stream, handle, checkpoint, "panel_rollup")
+    return _run(stream, handle, checkpoint, "panel_rollup", trigger)
 
 
 def merged_rollup(spark: SparkSession, store: str) -> DataFrame:
@@ -134,7 +139,7 @@ def merged_rollup(spark: SparkSession, store: str) -> DataFrame:
 # Clean-panel sink: every arriving row appended once, to the panel or the quarantine.
 
 
-def start_clean_sink(stream: DataFrame, store: str, checkpoint: str) -> StreamingQuery:
+def start_clean_sink(stream: DataFrame, store: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Append each arriving row, cleaned, to ``store/panel``; invalid dates go to ``store/quarantine``."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -146,7 +151,7 @@ def start_clean_sink(stream: DataFrame, store: str, checkpoint: str) -> Streamin
         finally:
             batch.unpersist()
 
-    return _run(stream, handle, checkpoint, "clean_panel_sink")
+    return _run(stream, handle, checkpoint, "clean_panel_sink", trigger)
 
 
 def sink_panel(spark: SparkSession, store: str) -> DataFrame:
@@ -168,7 +173,7 @@ UPSERT_SCHEMA = (
 
 
 def start_upserts(
-    stream: DataFrame, store: str, checkpoint: str, compact_every: int = COMPACT_EVERY
+    stream: DataFrame, store: str, checkpoint: str, compact_every: int = COMPACT_EVERY, trigger: dict | None = None
 ) -> StreamingQuery:
     """Merge each batch's clean rows into ``store/upserts`` keyed on (report_date, district)."""
 
@@ -179,7 +184,7 @@ def start_upserts(
         if compact_every and batch_id % compact_every == compact_every - 1:
             compact(batch.sparkSession, f"{store}/upserts", UPSERT_SCHEMA, corrections.latest_versions, batch_id)
 
-    return _run(stream, handle, checkpoint, "upsert_panel")
+    return _run(stream, handle, checkpoint, "upsert_panel", trigger)
 
 
 def upserted_panel(spark: SparkSession, store: str) -> DataFrame:
@@ -190,7 +195,9 @@ def upserted_panel(spark: SparkSession, store: str) -> DataFrame:
 # Workbook folder stream.
 
 
-def start_workbook_ingest(stream: DataFrame, store: str, checkpoint: str) -> StreamingQuery:
+def start_workbook_ingest(
+    stream: DataFrame, store: str, checkpoint: str, trigger: dict | None = None
+) -> StreamingQuery:
     """Decode and clean each arriving workbook; rows to ``store/rows``, unreadable files to ``store/unreadable``."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -201,7 +208,7 @@ def start_workbook_ingest(stream: DataFrame, store: str, checkpoint: str) -> Str
         finally:
             decoded.unpersist()
 
-    return _run(stream, handle, checkpoint, "workbook_ingest")
+    return _run(stream, handle, checkpoint, "workbook_ingest", trigger)
 
 
 def ingested_workbooks(spark: SparkSession, store: str) -> DataFrame:
