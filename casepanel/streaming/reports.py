@@ -136,6 +136,50 @@ def merged_rollup(spark: SparkSession, store: str) -> DataFrame:
     return read_merged(spark, f"{store}/rollup", ROLLUP_SCHEMA, merge_rollups)
 
 
+# Stateful variant: Spark keeps the roll-up in its state store (in the checkpoint) and each
+# micro-batch emits only the keys it changed, with their full current values (update mode).
+# The stored table is the latest emitted version of each key.
+
+
+def latest_rollup_versions(parts: DataFrame) -> DataFrame:
+    """Per roll-up key, the values from the latest batch that emitted it."""
+    values = ["rows", "daily_new", "cumulative", "max_cumulative", "max_active"]
+    best = F.max_by(F.struct(*values), "batch_id")
+    return parts.groupBy(*ov.ROLLUP_KEYS).agg(best.alias("v")).select(
+        *ov.ROLLUP_KEYS, *[F.col(f"v.{c}").alias(c) for c in values]
+    )
+
+
+def start_rollup_stateful(
+    stream: DataFrame, store: str, checkpoint: str, trigger: dict | None = None
+) -> StreamingQuery:
+    """The roll-up as a built-in stateful aggregation; changed keys go to ``store/rollup_state``.
+
+    No watermark: late rows of any age update their key, and the state is
+    bounded by calendar x districts x labels.
+    """
+    panel = clean.clean_panel(bind_columns(stream, keep=LINEAGE)).select(*clean.PANEL_COLUMNS)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch.withColumn("emitted", F.lit(batch_id).cast("long")), f"{store}/rollup_state", batch_id)
+
+    return (
+        ov.panel_rollup(panel)
+        .writeStream.queryName("panel_rollup_state")
+        .outputMode("update")
+        .foreachBatch(handle)
+        .option("checkpointLocation", checkpoint)
+        .trigger(**(trigger or CATCH_UP))
+        .start()
+    )
+
+
+def stateful_rollup(spark: SparkSession, store: str) -> DataFrame:
+    """The current roll-up kept by :func:`start_rollup_stateful`."""
+    parts = read_batches(spark, f"{store}/rollup_state", ROLLUP_SCHEMA + ", emitted BIGINT")
+    return latest_rollup_versions(parts.drop("batch_id").withColumnRenamed("emitted", "batch_id"))
+
+
 # Clean-panel sink: every arriving row appended once, to the panel or the quarantine.
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from helpers import MONTH_EDGE, DIRTY, as_tuples, sheet
 
-from casepanel.operators import clean, trends
+from casepanel.operators import clean, overview, trends
 from casepanel.sources.reports import REPORT_SCHEMA, LINEAGE, bind_columns
 from casepanel.streaming import reports as sr
 from casepanel.streaming import views
@@ -112,3 +112,20 @@ def test_workbook_stream_over_a_folder_of_files(spark, scratch):
     sr.run_to_end(sr.start_workbook_ingest(sr.workbook_stream(spark, folder, 1, fmt="binaryFile"), store, ckpt))
     got = sorted((os.path.basename(r.path), r.district, r.active, r.risk_level) for r in sr.ingested_workbooks(spark, store).collect())
     assert got == [("d1.xlsx", "North", 2, "low"), ("d2.xlsx", "South", 0, "")]
+
+
+def test_stateful_rollup_with_restart(spark, scratch):
+    landing, store, ckpt = f"{scratch}/landing", f"{scratch}/store", f"{scratch}/ckpt"
+    waves = [raw_rows(spark, DIRTY[:4], "a"), raw_rows(spark, MONTH_EDGE, "b"), raw_rows(spark, DIRTY[4:], "c")]
+    waves[0].coalesce(1).write.mode("append").parquet(landing)
+    sr.run_to_end(sr.start_rollup_stateful(sr.report_stream(spark, landing, 1), store, ckpt))
+    for w in waves[1:]:
+        w.coalesce(1).write.mode("append").parquet(landing)
+    sr.run_to_end(sr.start_rollup_stateful(sr.report_stream(spark, landing, 1), store, ckpt))
+    batch = waves[0].unionByName(waves[1]).unionByName(waves[2])
+    panel = clean.clean_panel(bind_columns(batch, keep=LINEAGE)).select(*clean.PANEL_COLUMNS)
+    rollup = sr.stateful_rollup(spark, store)
+    assert as_tuples(views.daily_trend(rollup)) == as_tuples(trends.daily_trend(panel))
+    assert sorted(as_tuples(views.district_latest(rollup))) == sorted(
+        as_tuples(views.district_latest(overview.panel_rollup(panel)))
+    )
