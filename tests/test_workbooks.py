@@ -94,3 +94,29 @@ def test_width_defaults_and_narrow_error(spark):
     three = workbook({1: header(3), 2: {0: ("date", 44651), 1: "A", 2: 1}})
     with pytest.raises(ValueError, match="three.xlsx"):
         check_widths(workbook_rows(decode_workbooks(files_df(spark, {"three.xlsx": three}))))
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01"])
+def test_distributed_decode_matches_plain_decode(spark, data_root, folder):
+    import os
+
+    import pyarrow.parquet as pq
+
+    from casepanel.plans.workbooks import read_workbooks, unreadable_workbooks
+    from casepanel.sources.workbooks import UnreadableWorkbook, decode_workbook
+
+    path = os.path.join(data_root, folder, "sheet_files.parquet")
+    if not os.path.exists(path):
+        pytest.skip(f"{path} not present")
+    table = pq.read_table(path, columns=["file_id", "path", "content"]).to_pylist()
+    want_rows, want_bad = [], []
+    for f in table:
+        try:
+            for r, w, cells in decode_workbook(f["content"]):
+                want_rows.append((f["path"], r, w, *cells))
+        except UnreadableWorkbook:
+            want_bad.append((f["file_id"], f["path"]))
+    got_rows = [tuple(r) for r in read_workbooks(spark, os.path.join(data_root, folder)).collect()]
+    got_bad = [tuple(r) for r in unreadable_workbooks(spark, os.path.join(data_root, folder)).collect()]
+    assert sorted(got_rows, key=repr) == sorted(want_rows, key=repr)
+    assert sorted(got_bad) == sorted(want_bad)
