@@ -86,3 +86,15 @@ def test_empty_documents(spark, scratch):
     assert docs["overview"] == {} and docs["district_active_distribution"] == {}
     assert docs["trend"] == {"dates": [], "daily_new": [], "cumulative": []}
     assert payloads.unpack_payloads(jobs.read_documents(spark, scratch)).count() == 0
+
+
+def test_day_folders_hold_few_files(spark, scratch):
+    import glob
+    import os
+
+    raw = raw_reports(spark, {"f1.xlsx": DIRTY, "f2.xlsx": DIRTY})
+    jobs.ingest_reports(spark, raw, scratch)
+    days = glob.glob(os.path.join(scratch, "panel", "report_date=*"))
+    assert len(days) == 2
+    for day in days:
+        assert 1 <= len(glob.glob(os.path.join(day, "*.parquet"))) <= 2
