@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from casepanel.operators import geo, snapshot
-from casepanel.plans.reports import latest_snapshot
+from casepanel.operators import geo
+from casepanel.plans.reports import latest_active
 from casepanel.sources.reports import table_path
 
 BOUNDARIES = "boundary_files"
@@ -15,10 +15,6 @@ def boundary_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, BOUNDARIES))
 
 
-def _active(spark: SparkSession, data_dir: str) -> DataFrame:
-    return snapshot.district_figures(latest_snapshot(spark, data_dir)).select("district", "active")
-
-
 def read_boundaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """One shape per district name from the boundary files."""
     return geo.read_boundaries(boundary_table(spark, data_dir))
@@ -31,9 +27,9 @@ def boundary_file_errors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def boundary_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """Map-ready table: each shape with its district's latest active count."""
-    return geo.boundary_map(read_boundaries(spark, data_dir), geo.heat_scale(_active(spark, data_dir)))
+    return geo.boundary_map(read_boundaries(spark, data_dir), geo.heat_scale(latest_active(spark, data_dir)))
 
 
 def unmatched_districts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest-day districts without shapes and shapes without latest-day data."""
-    return geo.unmatched_districts(_active(spark, data_dir), read_boundaries(spark, data_dir))
+    return geo.unmatched_districts(latest_active(spark, data_dir), read_boundaries(spark, data_dir))

@@ -132,7 +132,9 @@ def risk_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def risk_shares(spark: SparkSession, data_dir: str) -> DataFrame:
-    return risk.risk_shares(risk.risk_distribution(latest_snapshot(spark, data_dir), ordered=False))
+    """Risk shares; the small distribution is materialised once, as both the shares and their total read it."""
+    dist = materialize(risk.risk_distribution(latest_snapshot(spark, data_dir), ordered=False), "risk_distribution")
+    return risk.risk_shares(dist)
 
 
 def dominant_risk(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -192,6 +194,11 @@ def districts_missing_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     return snapshot.districts_missing_latest(panel(spark, data_dir))
 
 
+def latest_active(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest-day active count per district, materialised once for the map queries that reuse it."""
+    return materialize(_figures(spark, data_dir).select("district", "active"), "latest_active")
+
+
 def heat_scale(spark: SparkSession, data_dir: str) -> DataFrame:
-    return geo.heat_scale(_figures(spark, data_dir).select("district", "active"))
+    return geo.heat_scale(latest_active(spark, data_dir))
 
