@@ -64,7 +64,13 @@ def district_active_payload(latest: DataFrame, figures: DataFrame) -> DataFrame:
         [F.negative(F.col("active")), F.col("district")],
         {"districts": F.col("district"), "values": F.col("active").cast("long")},
     )
-    stat = latest.select(iso_date("latest_date").alias("stat_date"), F.lit(None).cast("array<string>").alias("districts"), F.lit(None).cast("array<bigint>").alias("values"))
+    # Two one-row frames (the day, the lists) are stacked and folded by one aggregate,
+    # each column taken from the row that carries it, instead of joining them.
+    stat = latest.select(
+        iso_date("latest_date").alias("stat_date"),
+        F.lit(None).cast("array<string>").alias("districts"),
+        F.lit(None).cast("array<bigint>").alias("values"),
+    )
     lists = packed.select(F.lit(None).cast("string").alias("stat_date"), "districts", "values")
     folded = stat.unionByName(lists).agg(
         F.max("stat_date").alias("stat_date"),
