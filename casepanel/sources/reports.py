@@ -61,3 +61,21 @@ def bind_columns(raw: DataFrame, cells: int = SHEET_CELLS, keep: list[str] | Non
 def read_bound_reports(spark: SparkSession, path: str) -> DataFrame:
     """Report rows bound by position, with their lineage columns."""
     return bind_columns(read_case_reports(spark, path), keep=LINEAGE)
+
+
+def read_report_csv(spark: SparkSession, path: str, cells: int = SHEET_CELLS) -> DataFrame:
+    """Report sheets exported as CSV: cells ``c0..c{n-1}`` as text, plus ``source_file``.
+
+    The header row is skipped and its text ignored: the declared all-text
+    schema is applied by position, so garbled, dotted or repeated headers
+    bind the same way.  Rows are split across tasks by file byte ranges.
+    """
+    schema = ", ".join(f"c{i} STRING" for i in range(cells))
+    sheets = (
+        spark.read.option("header", True)
+        .option("enforceSchema", True)
+        .option("mode", "PERMISSIVE")
+        .schema(schema)
+        .csv(path)
+    )
+    return sheets.select(*[f"c{i}" for i in range(cells)], F.col("_metadata.file_path").alias("source_file"))

@@ -59,3 +59,22 @@ def test_missing_folders_name_the_path(spark, scratch):
     for reader in (read_workbook_folder, read_geojson_folder):
         with pytest.raises(Exception, match="no-such-folder"):
             reader(spark, missing).count()
+
+
+def test_report_csv_binds_by_position(spark, scratch):
+    from casepanel.operators import clean
+    from casepanel.sources.reports import read_report_csv
+
+    folder = os.path.join(scratch, "csv")
+    os.makedirs(folder)
+    # Made-up export with CJK, dotted and repeated headers.
+    with open(os.path.join(folder, "day.csv"), "w", encoding="utf-8") as fh:
+        fh.write("日期,district,cases.new,cases.new,x,x,x,x,x,x,note,风险\n")
+        fh.write("2022-03-31,North,2.9,102,21,,,,,,,high\n")
+        fh.write("not-a-date,South,1,1,1,,,,,,,low\n")
+    raw = read_report_csv(spark, folder)
+    panel = clean.clean_panel(raw, keep=["source_file"]).collect()
+    assert [(r.district, r.daily_new, r.cumulative, r.active, r.risk_level) for r in panel] == [
+        ("North", 2, 102, 21, "high")
+    ]
+    assert panel[0].source_file.endswith("day.csv")
