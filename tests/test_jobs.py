@@ -98,3 +98,14 @@ def test_day_folders_hold_few_files(spark, scratch):
     assert len(days) == 2
     for day in days:
         assert 1 <= len(glob.glob(os.path.join(day, "*.parquet"))) <= 2
+
+
+def test_quality_report_and_quarantine(spark, scratch):
+    raw = raw_reports(spark, {"f1.xlsx": DIRTY[:4], "f2.xlsx": DIRTY[4:]})
+    report = {r.source_file: tuple(r)[1:] for r in clean.cleaning_quality_report(bind_columns(raw, keep=LINEAGE)).collect()}
+    # rows_read, dropped_bad_date, null_district, filled_new, filled_cumulative, filled_active, negative_new, blank_risk
+    assert report == {"f1.xlsx": (4, 2, 0, 0, 0, 0, 0, 0), "f2.xlsx": (4, 0, 1, 1, 1, 1, 1, 1)}
+    jobs.ingest_reports(spark, raw, scratch)
+    quarantined = sorted((tuple(r) for r in read_table(spark, f"{scratch}/quarantine", REPORT_SCHEMA).collect()), key=repr)
+    assert quarantined == sorted((tuple(r) for r in clean.rejected_rows(raw).collect()), key=repr)
+    assert sorted(r[1] for r in quarantined) == ["North", "South"]
