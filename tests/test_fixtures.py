@@ -182,3 +182,17 @@ def test_payload_alignment(month_edge):
 def test_districts_missing_latest(dirty, month_edge):
     assert as_tuples(snapshot.districts_missing_latest(dirty)) == [("East", D("2022-03-30"), 1)]
     assert as_tuples(snapshot.districts_missing_latest(month_edge)) == []
+
+
+def test_kpi_captions(dirty):
+    (c,) = overview.kpi_captions(overview.overview(dirty)).collect()
+    assert c.risk_text == "high，40%"
+    assert (c.latest_cumulative, c.latest_daily_new, c.active_total) == ("362", "14", "42")
+    assert (c.cum_top_district, c.cum_top_value, c.latest_month) == ("North", "105", "2022-03")
+    assert (c.latest_date, c.range_text) == ("2022-03-31", "2022-03-30 ~ 2022-03-31")
+
+
+def test_instant_trend_equals_daily_on_dates(spark, month_edge):
+    inst = clean.clean_panel(sheet(spark, MONTH_EDGE), grain="instant")
+    got = [(r.report_ts.date(), r.daily_new, r.cumulative) for r in trends.daily_trend(inst, key="report_ts").collect()]
+    assert got == as_tuples(trends.daily_trend(month_edge))
