@@ -109,3 +109,21 @@ def test_quality_report_and_quarantine(spark, scratch):
     quarantined = sorted((tuple(r) for r in read_table(spark, f"{scratch}/quarantine", REPORT_SCHEMA).collect()), key=repr)
     assert quarantined == sorted((tuple(r) for r in clean.rejected_rows(raw).collect()), key=repr)
     assert sorted(r[1] for r in quarantined) == ["North", "South"]
+
+
+def test_unpacked_documents_reproduce_their_queries(spark, data_root):
+    import os
+
+    from casepanel.plans import reports
+
+    small = os.path.join(data_root, "sf0.001")
+    records = jobs.unpack_payloads(spark, small).collect()
+
+    def route(name):
+        return [(r.label, r.value) for r in sorted((r for r in records if r.route == name), key=lambda r: r.position)]
+
+    assert route("monthly_new") == as_tuples(reports.monthly_new(spark, small))
+    assert route("district_cumulative_top") == [(r.district, r.cumulative) for r in reports.top_cumulative(spark, small).collect()]
+    assert route("district_daily_latest") == [(r.district, r.daily_new) for r in reports.top_daily(spark, small).collect()]
+    assert route("district_active_distribution") == as_tuples(reports.district_active(spark, small))
+    assert route("risk_distribution") == as_tuples(reports.risk_distribution(spark, small))
