@@ -87,3 +87,14 @@ def test_labels_and_captions(spark):
     assert [r.f for r in nums.select(format_count("n").alias("f")).collect()] == ["12,345", "-1,234", "0", "—"]
     pct = spark.createDataFrame([(40.0,), (66.7,)], "p double")
     assert [r.s for r in pct.select(short_number("p").alias("s")).collect()] == ["40", "66.7"]
+
+
+def test_percent_matches_correct_rounding_on_many_pairs(spark):
+    import random
+
+    rng = random.Random(7)
+    pairs = [(p, t) for t in (rng.randint(1, 5000) for _ in range(3000)) for p in [rng.randint(0, t)]]
+    pairs += [(1, 16), (5, 16), (1, 2000), (3, 2000), (1, 8), (3, 8), (1, 80), (7, 80)]
+    df = spark.createDataFrame(pairs, "a long, b long")
+    got = [r.p for r in df.select(percent_1dp("a", "b").alias("p")).collect()]
+    assert got == [round(100.0 * a / b, 1) for a, b in pairs]
