@@ -66,8 +66,8 @@ def count_in(mask: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 class TextBlock:
     """Some texts, one after the other: ``data`` bytes, text i at offsets[i]:offsets[i+1]."""
 
-    def __init__(self, data: np.ndarray, offsets: np.ndarray, first: int, lower: bool):
-        self.data, self.offsets, self.first = LOWER[data] if lower else data, offsets, first
+    def __init__(self, data: np.ndarray, offsets: np.ndarray, first: int):
+        self.data, self.offsets, self.first = data, offsets, first
         self.n = len(offsets) - 1
         self.hashes = SpanHashes(_BYTE_VALUES[self.data])
         word = ~SPACE[self.data]
@@ -91,8 +91,11 @@ class TextBlock:
         return at, SpanHashes(words).of(at, at + size)
 
 
-def text_blocks(texts: pa.Array, lower: bool = False) -> Iterator[TextBlock]:
-    """The texts of an Arrow column in blocks; null counts as an empty text."""
+def byte_blocks(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, int]]:
+    """The texts of an Arrow column in blocks: bytes, where each text ends, and the first text's index.
+
+    Null counts as an empty text.
+    """
     texts = texts.combine_chunks() if isinstance(texts, pa.ChunkedArray) else texts
     texts = texts.cast(pa.large_string()).fill_null("")
     if not len(texts):
@@ -104,5 +107,11 @@ def text_blocks(texts: pa.Array, lower: bool = False) -> Iterator[TextBlock]:
     while at < len(texts):
         to = max(at + 1, int(np.searchsorted(offsets, offsets[at] + BLOCK_BYTES, "right")) - 1)
         to = min(to, len(texts))
-        yield TextBlock(data[offsets[at] : offsets[to]], offsets[at : to + 1] - offsets[at], at, lower)
+        yield data[offsets[at] : offsets[to]], offsets[at : to + 1] - offsets[at], at
         at = to
+
+
+def text_blocks(texts: pa.Array, lower: bool = False) -> Iterator[TextBlock]:
+    """The same blocks with their words; ``lower`` turns A-Z into a-z first."""
+    for data, offsets, first in byte_blocks(texts):
+        yield TextBlock(LOWER[data] if lower else data, offsets, first)
