@@ -48,6 +48,7 @@ class ByteBpe:
 
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
+        self.tokens = {i: t for t, i in ranks.items()}
         self.byte_ids = np.array([ranks[bytes([b])] for b in range(256)], np.int32)
         ordered = sorted(ranks, key=ranks.get)
         ids = np.array([ranks[t] for t in ordered])
@@ -129,7 +130,7 @@ class ByteBpe:
     def _merge_long(self, piece: bytes) -> np.ndarray:
         """The same merges for one long piece: pairs wait in a heap by rank, then place."""
         ids = [int(i) for i in self.byte_ids[np.frombuffer(piece, np.uint8)]]
-        size, tokens = len(ids), {i: t for t, i in self.ranks.items()}
+        size, tokens = len(ids), self.tokens
         after, before = list(range(1, size + 1)), list(range(-1, size - 1))
         heap: list[tuple[int, int, int, int]] = []
 
@@ -153,6 +154,10 @@ class ByteBpe:
             offer(i)
         return np.array([i for i in ids if i >= 0], np.int32)
 
+    def encode_piece(self, piece: bytes) -> list[int]:
+        """The ids of a single piece."""
+        return [self.ranks[piece]] if piece in self.ranks else self._merge_long(piece).tolist()
+
     def encode_pieces(self, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the pieces in a row, and how many each piece has."""
         data = np.frombuffer(b"".join(pieces), np.uint8)

@@ -153,13 +153,12 @@ def kind_of(value: Column) -> Column:
     return found
 
 
-def surrogate(value: Column, key: str, attempt: Column) -> Column:
-    """The surrogate of one found value; each ``attempt`` gives another."""
+def surrogate(value: Column, kind: Column, key: str, attempt: Column) -> Column:
+    """The surrogate of one found value of a kind; each ``attempt`` gives another."""
     secret = (key, attempt.cast("string"))
     country = F.regexp_extract(value, r"^(\+\d{1,3}(?=[ .(-])|\+\d|[A-Z]{2}\d{2})?(.*)$", 1)
     national = F.substring(value, F.length(country) + 1, F.length(value))
     numbers = F.concat(country, _refill(national, _digits(_only_digits(national), *secret)))
-    kind = kind_of(value)
     return (
         F.when(kind == "email", _email(value, *secret))
         .when(kind == "ip", _address(value, *secret))
@@ -169,28 +168,27 @@ def surrogate(value: Column, key: str, attempt: Column) -> Column:
     )
 
 
-def _same(value: Column) -> Column:
+def _same(value: Column, kind: Column) -> Column:
     """What two spellings of one value have in common."""
-    kind = kind_of(value)
     plain = F.when(kind.isin("email", "name"), F.lower(value)).when(kind == "ip", value)
     return F.concat_ws(":", kind, plain.otherwise(F.regexp_replace(value, "[^0-9A-Z]", "")))
 
 
-def resolve_collisions(values: DataFrame, replace: Callable[[Column, Column], Column]) -> DataFrame | None:
+def resolve_collisions(values: DataFrame, replace: Callable[[Column, Column, Column], Column]) -> DataFrame | None:
     """``(value, attempt)`` for the values whose first surrogate will not do; None if there are none.
 
-    ``replace(value, attempt)`` gives surrogates.  One is refused if it is itself among the values,
+    ``values`` has ``(value, kind, same)``; ``replace(value, kind, attempt)`` gives surrogates.  One is refused if it is itself among the values,
     or if a value earlier in the alphabet, or settled before, has it.
     """
     taken = values.select(F.col("same").alias("taken")).distinct()
-    open_ = values.select("value", "same")
+    open_ = values.select("value", "kind", "same")
     late, attempt = None, 0
     while True:
-        tried = open_.withColumn("new", _same(replace(F.col("value"), F.lit(attempt))))
+        tried = open_.withColumn("new", _same(replace(F.col("value"), F.col("kind"), F.lit(attempt)), F.col("kind")))
         owners = tried.groupBy("new").agg(F.min("same").alias("owner")).join(taken, F.col("new") == F.col("taken"), "left_anti")
         judged = tried.join(owners, "new", "left").withColumn("good", F.coalesce(F.col("owner") == F.col("same"), F.lit(False)))
-        judged = materialize(judged.select("value", "same", "new", "good"))
-        good, open_ = judged.where("good"), judged.where("NOT good").select("value", "same")
+        judged = materialize(judged.select("value", "kind", "same", "new", "good"))
+        good, open_ = judged.where("good"), judged.where("NOT good").select("value", "kind", "same")
         if attempt:
             settled = good.select("value", F.lit(attempt).alias("attempt"))
             late = settled if late is None else late.union(settled)
@@ -208,8 +206,9 @@ def replace_personal_data(docs: DataFrame, key: str, count: str | None = None) -
     """``docs`` with every found value in ``text`` replaced; ``count`` names a column for their number."""
     text = F.col("text")
     values = docs.select(F.explode(F.array_distinct(_found(text))).alias("value")).distinct()
-    values = materialize(values.withColumn("same", _same(F.col("value"))))
-    late = resolve_collisions(values, lambda value, attempt: surrogate(value, key, attempt))
+    values = materialize(values.withColumn("kind", kind_of(F.col("value"))))
+    values = values.withColumn("same", _same(F.col("value"), F.col("kind")))
+    late = resolve_collisions(values, lambda value, kind, attempt: surrogate(value, kind, key, attempt))
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
     rows = rows.withColumn("found", _found(F.col("row.text")))
     if late is None:
@@ -222,12 +221,13 @@ def replace_personal_data(docs: DataFrame, key: str, count: str | None = None) -
         rows = rows.withColumn("digest", F.sha2("row.text", 256)).join(known, "digest", "left")
         attempts = F.col("attempts")
 
-    def new(value: Column) -> Column:
-        turn = F.lit(0) if attempts is None else F.coalesce(attempts[value], F.lit(0))
-        return surrogate(value, key, turn)
+    def new(item: Column) -> Column:
+        turn = F.lit(0) if attempts is None else F.coalesce(attempts[item["value"]], F.lit(0))
+        return surrogate(item["value"], item["kind"], key, turn)
 
     gaps = F.split(F.col("row.text"), ENTITY, -1)
-    filled = F.zip_with(gaps, F.transform("found", new), lambda gap, value: F.concat(gap, F.coalesce(value, F.lit(""))))
+    kinds = F.transform("found", lambda value: F.struct(value.alias("value"), kind_of(value).alias("kind")))
+    filled = F.zip_with(gaps, F.transform(kinds, new), lambda gap, value: F.concat(gap, F.coalesce(value, F.lit(""))))
     changed = F.when(F.size("found") > 0, F.array_join(filled, "")).otherwise(F.col("row.text"))
     columns = [changed.alias(c) if c == "text" else F.col("row")[c].alias(c) for c in docs.columns]
     if count:
