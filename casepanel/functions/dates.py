@@ -23,7 +23,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Accepted report-date shapes, with hour 0-23, minute and second 0-59 in the timed form.
-DATE_SHAPE = r"^\d{4}(-\d{1,2}-\d{1,2}( ([01]?\d|2[0-3]):[0-5]?\d:[0-5]?\d)?|/\d{1,2}/\d{1,2})$"
+DATE_SHAPE = r"^\d{4}(-\d{1,2}-\d{1,2}( ([01]?\d|2[0-3]):[0-5]?\d:[0-5]?\d)?|/\d{1,2}/\d{1,2})\z"
 
 
 def _text(col: Column | str) -> Column:

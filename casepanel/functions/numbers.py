@@ -6,8 +6,10 @@ fraction, optional exponent, and no thousands separators.  Counts are
 truncated toward zero; anything that is not such a number, is not finite
 or does not fit a BIGINT becomes 0.  Negatives (corrections) stay.
 
-The conversion goes through ``decimal(38,18)`` rather than ``double``,
-which would accept suffixes such as ``12d`` and lose integers above 2^53.
+Numbers without an exponent are cut at the point as text, so a fraction of
+any length truncates.  Those with one go through ``decimal(38,18)`` rather
+than ``double``, which would accept suffixes such as ``12d`` and lose
+integers above 2^53.
 """
 
 from __future__ import annotations
@@ -31,7 +33,10 @@ def is_decimal_text(col: Column | str) -> Column:
 def parse_count(col: Column | str) -> Column:
     """The truncated BIGINT value of a number cell, or null when it is not one."""
     text = F.trim(_col(col).cast("string"), F.lit(" \t\n\r\f\u000b"))
-    return F.when(is_decimal_text(col), text.try_cast("decimal(38,18)").try_cast("long"))
+    whole = F.concat(F.regexp_extract(text, "^[+-]?", 0), F.lit("0"), F.regexp_extract(text, r"^[+-]?([0-9]*)", 1))
+    scaled = F.regexp_replace(text, r"(\.[0-9]{18})[0-9]+", "$1").try_cast("decimal(38,18)")
+    number = F.when(text.rlike("[eE]"), scaled.try_cast("long")).otherwise(whole.try_cast("long"))
+    return F.when(is_decimal_text(col), number)
 
 
 def coerce_count(col: Column | str) -> Column:

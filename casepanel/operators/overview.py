@@ -22,8 +22,9 @@ from pyspark.sql import functions as F
 
 from casepanel.functions.dates import iso_date
 from casepanel.functions.text import format_count, label_or_mark, short_number
-from casepanel.operators.risk import dominant_risk
-from casepanel.operators.trends import latest_month, months_from_days
+from casepanel.operators.risk import dominant_risk, risk_distribution
+from casepanel.operators.snapshot import district_figures, latest_snapshot
+from casepanel.operators.trends import daily_trend, latest_month, months_from_days
 
 OVERVIEW_COLUMNS = [
     "date_start",
@@ -55,6 +56,15 @@ def panel_rollup(panel: DataFrame) -> DataFrame:
     )
 
 
+def headline_rollup(panel: DataFrame) -> DataFrame:
+    """The roll-up behind the headline figures: daily sums, with districts and levels on the latest day only.
+
+    Earlier days need neither, so its rows grow with days plus districts, not with their product.
+    """
+    latest = F.col("report_date") == panel.agg(F.max("report_date")).scalar()
+    return panel_rollup(panel.withColumns({c: F.when(latest, F.col(c)) for c in ("district", "risk_level")}))
+
+
 def rollup_daily(rollup: DataFrame) -> DataFrame:
     """The daily series from a roll-up."""
     return rollup.groupBy("report_date").agg(
@@ -116,9 +126,9 @@ def series_kpis(daily: DataFrame) -> DataFrame:
 def district_kpis(figures: DataFrame) -> DataFrame:
     """One row from latest-day district figures: active total and both leaders."""
     zero = F.lit(0).cast("long")
-    by_active = F.min_by(F.struct("district", "active"), F.struct(F.negative(F.col("active")), F.col("district")))
+    by_active = F.min_by(F.struct("district", "active"), F.struct(F.bitwise_not(F.col("active")), F.col("district")))
     by_cum = F.min_by(
-        F.struct("district", "cumulative"), F.struct(F.negative(F.col("cumulative")), F.col("district"))
+        F.struct("district", "cumulative"), F.struct(F.bitwise_not(F.col("cumulative")), F.col("district"))
     )
     agg = figures.agg(F.sum("active").alias("t"), by_active.alias("a"), by_cum.alias("c"))
     return agg.select(
@@ -157,6 +167,15 @@ def overview(panel: DataFrame) -> DataFrame:
     return overview_from_rollup(panel_rollup(panel))
 
 
+def stored_overview(panel: DataFrame) -> DataFrame:
+    """The KPI record of a table partitioned by ``report_date``.
+
+    Latest-day figures read only that day's partition; the series reads two number columns.
+    """
+    today = latest_snapshot(panel)
+    return overview_parts(daily_trend(panel, ordered=False), district_figures(today), risk_distribution(today))
+
+
 def overview_payload(ov: DataFrame) -> DataFrame:
     """The overview as served: dates as text, the bounds nested under ``date_range``."""
     rest = [c for c in OVERVIEW_COLUMNS if c not in ("date_start", "date_end", "latest_date")]

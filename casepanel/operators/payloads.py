@@ -61,7 +61,7 @@ def district_active_payload(latest: DataFrame, figures: DataFrame) -> DataFrame:
     """
     packed = pack(
         figures,
-        [F.negative(F.col("active")), F.col("district")],
+        [F.bitwise_not(F.col("active")), F.col("district")],
         {"districts": F.col("district"), "values": F.col("active").cast("long")},
     )
     # Two one-row frames (the day, the lists) are stacked and folded by one aggregate,

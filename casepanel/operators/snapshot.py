@@ -70,7 +70,8 @@ def top_districts(figures: DataFrame, measure: str, k: int) -> DataFrame:
 
 def leader(figures: DataFrame, measure: str, district_alias: str, value_alias: str) -> DataFrame:
     """One row: the district with the greatest ``measure`` and its value; ``("", 0)`` if none."""
-    best = F.min_by(F.struct("district", measure), F.struct(F.negative(F.col(measure)), F.col("district")))
+    # Flipped bits reverse the order of every BIGINT; negation would overflow on the smallest.
+    best = F.min_by(F.struct("district", measure), F.struct(F.bitwise_not(F.col(measure)), F.col("district")))
     return figures.agg(best.alias("b")).select(
         F.coalesce(F.col("b.district"), F.lit("")).alias(district_alias),
         F.coalesce(F.col(f"b.{measure}"), F.lit(0).cast("long")).alias(value_alias),

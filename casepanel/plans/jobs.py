@@ -63,6 +63,12 @@ def ingest_reports_job(spark: SparkSession, data_dir: str, out_dir: str | None =
     return read_table(spark, f"{out}/panel", PANEL_SCHEMA).select(*clean.PANEL_COLUMNS)
 
 
+def stored_panel_overview(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The headline KPI record of the stored clean panel, refreshed first from the report table."""
+    stored = ingest_reports_job(spark, data_dir, out_dir)
+    return ov.stored_overview(stored)
+
+
 # Incremental refresh.  Store layout: panel/run_id=k, quarantine/run_id=k, plans/run_id=k and
 # runs/run_id=k.  A run's record under runs/ is written last and is its commit; readers only see
 # committed runs.  A run that stops before its commit is redone under the same run id, which
@@ -143,7 +149,7 @@ def _document(route: str, payload: DataFrame) -> DataFrame:
 
 def dashboard_documents(panel: DataFrame) -> DataFrame:
     """All seven dashboard documents ``(route, payload)`` from one consistent roll-up of ``panel``."""
-    return documents_from_rollup(materialize(ov.panel_rollup(panel)))
+    return documents_from_rollup(materialize(ov.headline_rollup(panel)))
 
 
 def documents_from_rollup(rollup: DataFrame) -> DataFrame:

@@ -147,7 +147,7 @@ def overview(spark: SparkSession, data_dir: str) -> DataFrame:
     The panel roll-up is materialised once and every KPI reads it, so the
     reports are scanned once however many figures the record holds.
     """
-    return ov.overview_from_rollup(materialize(ov.panel_rollup(panel(spark, data_dir))))
+    return ov.overview_from_rollup(materialize(ov.headline_rollup(panel(spark, data_dir))))
 
 
 def overview_payload(spark: SparkSession, data_dir: str) -> DataFrame:

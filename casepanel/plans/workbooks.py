@@ -14,11 +14,15 @@ from casepanel.operators import clean
 from casepanel.operators import overview as ov
 from casepanel.session import materialize, run_folder
 from casepanel.sources.reports import table_path
-from casepanel.sources.tables import write_day_partitioned
+from casepanel.sources.tables import read_table, write_day_partitioned
 from casepanel.sources.workbooks import decode_workbooks, unreadable_files, workbook_rows
 
 SHEETS = "sheet_files"
 WORKBOOK_PANEL_COLUMNS = ["path", "sheet_row"] + clean.PANEL_COLUMNS
+WORKBOOK_PANEL_SCHEMA = (
+    "path STRING, sheet_row BIGINT, report_date DATE, district STRING, daily_new BIGINT, cumulative BIGINT, "
+    "active BIGINT, risk_level STRING"
+)
 
 
 def sheet_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,19 +48,14 @@ def unreadable_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
 def clean_workbook_rows(rows: DataFrame) -> DataFrame:
     """Workbook rows cleaned into the panel, optional columns following each file's width.
 
-    A file narrower than four columns cannot be bound; the job fails
-    naming the file (checked with one aggregate, not a collect of rows).
+    A file narrower than four columns cannot be bound: the first of its
+    rows that is read fails the job, naming the file.
     """
+    narrow = F.raise_error(F.concat(F.lit("workbook has fewer than 4 columns: "), "path")).cast("boolean")
+    rows = rows.where(F.when(F.col("width") < 4, narrow).otherwise(True))
     return clean.clean_panel(rows, keep=["path", "sheet_row"], width_col="width").select(*WORKBOOK_PANEL_COLUMNS)
 
 
-def check_widths(rows: DataFrame) -> None:
-    """Fail, naming a file, when any workbook is narrower than four columns."""
-    narrow = rows.where(F.col("width") < 4).agg(F.min("path").alias("path")).first()
-    if narrow is not None and narrow["path"] is not None:
-        raise ValueError(f"workbook has fewer than 4 columns: {narrow['path']}")
-
-
 def ingest_workbooks_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Decode every workbook, clean its rows and replace the stored clean table.
 
@@ -67,12 +66,11 @@ def ingest_workbooks_job(spark: SparkSession, data_dir: str, out_dir: str | None
     decoded = _decoded(spark, data_dir).persist()
     try:
         rows = workbook_rows(decoded)
-        check_widths(rows)
         write_day_partitioned(clean_workbook_rows(rows), f"{out}/panel")
         unreadable_files(decoded).write.mode("overwrite").parquet(f"{out}/unreadable")
     finally:
         decoded.unpersist()
-    return spark.read.parquet(f"{out}/panel").select(*WORKBOOK_PANEL_COLUMNS)
+    return read_table(spark, f"{out}/panel", WORKBOOK_PANEL_SCHEMA).select(*WORKBOOK_PANEL_COLUMNS)
 
 
 def workbook_overview(spark: SparkSession, data_dir: str) -> DataFrame:

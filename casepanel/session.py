@@ -4,7 +4,8 @@ Jobs that cut lineage or write tables use the shared folder named by the
 session's ``spark.checkpoint.dir`` (or the checkpoint folder already set
 on the SparkContext), so every executor can read what another wrote and
 a lost executor's work is recomputed or reread, never lost.  Only when a
-session has neither (a local test session) is a fresh local folder set.
+session has neither is a fresh local folder set, and only in local mode;
+on a cluster it is an error.
 """
 
 from __future__ import annotations
@@ -19,6 +20,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The session's shared checkpoint folder, set to a fresh local one only if unset."""
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local") or spark.sparkContext.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         root = tempfile.mkdtemp(prefix="casepanel-")
         spark.sparkContext.setCheckpointDir(root)
     elif not spark.sparkContext.getCheckpointDir():

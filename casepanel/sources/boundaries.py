@@ -33,11 +33,14 @@ def parse_boundary_files(files: DataFrame) -> DataFrame:
     A body is unreadable when it is not valid JSON, or is not an object
     with a ``features`` list (a truncated file, for instance).
     """
+    # As the one item of a list, a body with anything after its object is not valid JSON.
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    whole = F.from_json(F.concat(F.lit("["), "body", F.lit("]")), f"array<struct<{FEATURES_SCHEMA.replace(' ', ':', 1)}>>", strict)
     return files.select(
         "file_id",
         "path",
         "modified_at",
-        F.from_json("body", FEATURES_SCHEMA)["features"].alias("features"),
+        F.when(F.size(whole) == 1, whole[0]["features"]).alias("features"),
     )
 
 

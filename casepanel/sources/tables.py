@@ -9,6 +9,8 @@ union of the batches; tables with keys reduce them on read.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +27,7 @@ def write_day_partitioned(df: DataFrame, path: str, mode: str = "overwrite") ->
     receives exactly the rows of the first attempt.
     """
     clustered = df.repartitionByRange("report_date", "district", F.xxhash64(*df.columns))
-    clustered.write.mode(mode).partitionBy("report_date").parquet(path)
+    clustered.write.mode(mode).option("partitionOverwriteMode", "static").partitionBy("report_date").parquet(path)
 
 
 def write_batch(df: DataFrame, table: str, batch_id: int) -> None:
@@ -49,33 +51,43 @@ def read_batches(spark: SparkSession, table: str, schema: str) -> DataFrame:
 
 
 # Compaction of batch-keyed tables whose rows merge by key (sums, maxima, latest versions).
-# A snapshot ``_snapshots/upto=<n>`` holds the merged rows of batches 0..n; it becomes visible only
-# once its marker ``_commits/upto=<n>`` is written, so a stop mid-write leaves readers on the
-# previous snapshot.  Readers merge the latest committed snapshot with the batches after it, so a
-# read touches a bounded number of folders however long the stream has run.
+# A snapshot folder holds the merged rows of batches 0..n.  Every attempt writes a folder of its own, and
+# the snapshot counts once its marker ``_commits/upto=<n>`` names that folder: a stop or a replay never
+# touches a folder that readers, or the merge itself, are using.  Readers merge the latest committed
+# snapshot with the batches after it, so a read touches a bounded number of folders.
+
 
+def _latest_snapshot(spark: SparkSession, table: str) -> tuple[int, str] | None:
+    """Last batch and folder of the latest committed snapshot."""
+    marks = read_table(spark, f"{table}/_commits", "folder STRING, upto BIGINT")
+    upto, folder = marks.agg(F.max("upto"), F.max_by("folder", "upto")).first()
+    return None if upto is None else (int(upto), folder)
 
-def _latest_snapshot_id(spark: SparkSession, table: str) -> int | None:
-    marks = read_table(spark, f"{table}/_commits", "done BOOLEAN, upto BIGINT")
-    value = marks.agg(F.max("upto")).first()[0]
-    return None if value is None else int(value)
 
+def read_merged(spark: SparkSession, table: str, schema: str, merge, upto: int | None = None) -> DataFrame:
+    """A batch-keyed table reduced by ``merge``: latest committed snapshot plus later batches.
 
-def read_merged(spark: SparkSession, table: str, schema: str, merge) -> DataFrame:
-    """A batch-keyed table reduced by ``merge``: latest committed snapshot plus later batches."""
-    base = _latest_snapshot_id(spark, table)
+    With ``upto``, batches after that one are left out (unless a snapshot already covers them).
+    """
+    base = _latest_snapshot(spark, table)
     batches = read_batches(spark, table, schema)
+    if upto is not None:
+        batches = batches.where(F.col("batch_id") <= upto)
     if base is None:
         return merge(batches.drop("batch_id"))
-    later = batches.where(F.col("batch_id") > base).drop("batch_id")
-    snap = spark.read.schema(schema).parquet(f"{table}/_snapshots/upto={base}")
-    return merge(snap.unionByName(later))
+    later = batches.where(F.col("batch_id") > base[0]).drop("batch_id")
+    return merge(spark.read.schema(schema).parquet(f"{table}/_snapshots/{base[1]}").unionByName(later))
 
 
 def compact(spark: SparkSession, table: str, schema: str, merge, batch_id: int) -> None:
-    """Write the merged rows of batches up to ``batch_id`` as a snapshot, then commit it."""
-    merged = read_merged(spark, table, schema, merge)
-    merged.write.mode("overwrite").parquet(f"{table}/_snapshots/upto={batch_id}")
-    spark.createDataFrame([(True,)], "done BOOLEAN").write.mode("overwrite").parquet(
-        f"{table}/_commits/upto={batch_id}"
-    )
+    """Write the merged rows of batches up to ``batch_id`` as a snapshot, then commit it.
+
+    Does nothing when a committed snapshot covers the batch, as after a restart that replays it.
+    """
+    base = _latest_snapshot(spark, table)
+    if base is not None and base[0] >= batch_id:
+        return
+    folder = f"upto-{batch_id}-{uuid.uuid4().hex[:12]}"
+    read_merged(spark, table, schema, merge, upto=batch_id).write.parquet(f"{table}/_snapshots/{folder}")
+    mark = spark.createDataFrame([(folder,)], "folder STRING")
+    mark.write.mode("overwrite").parquet(f"{table}/_commits/upto={batch_id}")

@@ -16,7 +16,7 @@ Decoding follows ECMA-376 and mirrors a default spreadsheet read:
   date-styled cells give ``yyyy-MM-dd HH:mm:ss`` in the workbook's 1900
   or 1904 date system; other numbers give their shortest decimal text.
   Formulas give their cached value.
-* Omitted cells, error cells, cells beyond the width and the usual null
+* Omitted cells, error cells, cells whose content cannot be converted, cells beyond the width and the usual null
   words give null.
 * A file that is not a complete zip archive, lacks the workbook part, or
   whose first sheet cannot be found or parsed is unreadable: it yields
@@ -175,6 +175,14 @@ def _shared_strings(z: zipfile.ZipFile, folder: str, rels: dict[str, str]) -> li
 
 
 def _cell_text(c: ET.Element, strings: list[str], date_styles: list[bool], date1904: bool) -> str | None:
+    """A cell's text; a cell whose own content is faulty (a date out of range, say) is missing."""
+    try:
+        return _stored_text(c, strings, date_styles, date1904)
+    except (ValueError, IndexError, OverflowError):
+        return None
+
+
+def _stored_text(c: ET.Element, strings: list[str], date_styles: list[bool], date1904: bool) -> str | None:
     kind = c.get("t", "n")
     if kind == "inlineStr":
         node = c.find(f"{_MAIN}is")

@@ -9,7 +9,7 @@ from helpers import MONTH_EDGE, as_tuples
 from xlsx import header, workbook
 
 from casepanel.operators import overview, trends
-from casepanel.plans.workbooks import check_widths, clean_workbook_rows
+from casepanel.plans.workbooks import clean_workbook_rows
 from casepanel.sources.workbooks import decode_workbooks, serial_to_text, unreadable_files, workbook_rows
 
 SCHEMA = "file_id BIGINT, path STRING, content BINARY"
@@ -92,8 +92,15 @@ def test_width_defaults_and_narrow_error(spark):
     got = as_tuples(clean_workbook_rows(rows).select("active", "risk_level"))
     assert got == [(0, "")]
     three = workbook({1: header(3), 2: {0: ("date", 44651), 1: "A", 2: 1}})
-    with pytest.raises(ValueError, match="three.xlsx"):
-        check_widths(workbook_rows(decode_workbooks(files_df(spark, {"three.xlsx": three}))))
+    with pytest.raises(Exception, match="fewer than 4 columns.*three.xlsx"):
+        clean_workbook_rows(workbook_rows(decode_workbooks(files_df(spark, {"three.xlsx": three})))).collect()
+
+
+def test_faulty_cells_do_not_lose_the_workbook(spark):
+    cells = {2: {0: ("date", 44651), 1: "A", 2: 1, 3: 5}, 3: {0: ("date", 99999999), 1: "B", 2: 2, 3: 6}}
+    decoded = decode_workbooks(files_df(spark, {"far.xlsx": workbook({1: header(12), **cells})}))
+    got = as_tuples(decoded.select("error", "c0", "c1").orderBy("sheet_row"))
+    assert got == [(None, "2022-03-31 00:00:00", "A"), (None, None, "B")]
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "sf0.01"])
