@@ -1,6 +1,6 @@
 """Main text of web pages by template deduction over the pages of one host.
 
-1. A page is read as tokens: its tags and the texts between them.  Each token has an occurrence
+1. A page is read as tokens: its block tags and the texts of its blocks.  Each token has an occurrence
    vector: how often it stands on every page of the host.  A vector is summed to two hashes, so equal
    vectors are found by grouping, and no page or host has to fit into one task.
 2. Tokens with the same vector form an equivalence class.  A class is valid if it has several tokens
@@ -85,8 +85,17 @@ def _pieces(page: str) -> Iterator[tuple[str, str]]:
 
 def page_tokens(page: str) -> Counter:
     """How often each token stands on a page."""
-    found = (" ".join(html.unescape(text).split()) if not name else text for name, text in _pieces(page))
-    return Counter(_token(text) for text in found if text)
+    found, block = Counter(), []
+    for name, text in [*_pieces(page), ("/", "")]:
+        if not name:
+            block.append(html.unescape(text))
+        elif name == "br":
+            block.append(" ")
+        elif name.lstrip("/") not in INLINE:
+            whole = " ".join("".join(block).split())
+            found.update(_token(part) for part in (whole, text) if part)
+            block = []
+    return found
 
 
 def _role(name: str, tag: str, in_article: bool) -> bool:
@@ -106,10 +115,7 @@ def main_text(page: str, template: frozenset[int]) -> str:
         dropped, in_article = open_[-1][1:] if open_ else (False, False)
         if not name:
             if not dropped:
-                plain = html.unescape(text)
-                short = " ".join(plain.split())
-                known = short and _token(short) in template and not (in_article and len(short) > LONG_TEXT)
-                blocks[-1][1].append(" " if known else plain)
+                blocks[-1][1].append(html.unescape(text))
             continue
         closes = name[0] == "/"
         tag = name.lstrip("/")
@@ -131,7 +137,11 @@ def main_text(page: str, template: frozenset[int]) -> str:
         if tag not in INLINE:
             blocks.append((bool(open_) and open_[-1][2], []))
     joined = [(marked, " ".join("".join(parts).split())) for marked, parts in blocks]
-    joined = [(marked, text) for marked, text in joined if text]
+    joined = [
+        (marked, text)
+        for marked, text in joined
+        if text and ((marked and len(text) > LONG_TEXT) or _token(text) not in template)
+    ]
     article = any(marked for marked, _ in joined)
     return "\n\n".join(text for marked, text in joined if marked or not article)
 

@@ -81,7 +81,7 @@ def _measure(block: TextBlock) -> tuple[np.ndarray, np.ndarray]:
     breaks = np.flatnonzero(data == 10)
     starts = np.unique(np.concatenate([offsets[:-1][np.diff(offsets) > 0], breaks + 1]))
     starts = starts[starts < len(data)]
-    stop = np.append(starts[1:], len(data))
+    stop = np.append(starts[1:], len(data))[: len(starts)]
     stop = stop - (data[stop - 1] == 10)
     filled = count_in(block.in_word, np.append(starts, len(data))) > 0
     starts, stop = starts[filled], stop[filled]
