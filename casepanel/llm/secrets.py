@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casepanel.llm.tables import hashed_sample
+from casepanel.session import materialize
 
 KEY_NAMES = r"pass(?:word|wd|phrase)?|pwd|secret|token|api[_-]?key|access[_-]?key|private[_-]?key|auth"
 ASSIGNED = rf"(?i:{KEY_NAMES})[\"']?\s{{0,3}}[:=]\s{{0,3}}[\"']?[^\s\"']{{6,200}}"
@@ -87,6 +88,7 @@ def train(described: DataFrame, labels: DataFrame, training_rows: int = TRAINING
     """A forest from findings labelled in ``labels(doc_id, value, is_secret)``; None if they are all alike."""
     chosen = hashed_sample(labels.where("is_secret IS NOT NULL").distinct(), "value", training_rows)
     known = described.join(chosen, ["doc_id", "value"]).select(*FEATURES, F.col("is_secret").cast("double").alias("label"))
+    known = materialize(known.orderBy(*known.columns))  # each level of the trees reads it, in the same order each run
     if known.agg(F.count_distinct("label")).first()[0] < 2:
         return None
     rows = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(known)
