@@ -15,10 +15,16 @@ result is a ``TIMESTAMP_NTZ``, so it never depends on the session time
 zone or on daylight-saving gaps.  Parsing is an explicit rule rather than
 a format guessed from the first value, so results never depend on row
 order.
+
+Sheets that spell dates otherwise name their own ``formats``, as Spark
+datetime patterns such as ``dd/MM/yyyy``, which then replace the shapes
+above.  The first pattern that fits the whole text wins.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -30,7 +36,14 @@ def _text(col: Column | str) -> Column:
     return (F.col(col) if isinstance(col, str) else col).cast("string")
 
 
-def parse_report_date(col: Column | str) -> Column:
+def _parse_with(text: Column, formats: Sequence[str]) -> Column:
+    """The instant of the first fitting pattern, read as UTC so that no local clock change moves it."""
+    tried = [F.try_to_timestamp(F.concat(text, F.lit(" +0000")), F.lit(f"{f} xx")) for f in formats]
+    seconds = (F.unix_micros(F.coalesce(*tried)) / F.lit(1_000_000).cast("decimal(7,0)")).cast("decimal(18,6)")
+    return F.lit("1970-01-01").cast("timestamp_ntz") + F.make_dt_interval(secs=seconds)
+
+
+def parse_report_date(col: Column | str, formats: Sequence[str] | None = None) -> Column:
     """Parse report-date text into a ``DATE`` (time of day dropped); null when invalid.
 
     One regular expression checks the shape (and the time's ranges); the
@@ -38,11 +51,13 @@ def parse_report_date(col: Column | str) -> Column:
     ``2022-02-30``.
     """
     text = _text(col)
+    if formats:
+        return _parse_with(text, formats).cast("date")
     day_text = F.substring_index(F.translate(text, "/", "-"), " ", 1)
     return F.when(text.rlike(DATE_SHAPE), F.try_to_date(day_text, "yyyy-M-d"))
 
 
-def parse_report_ts(col: Column | str) -> Column:
+def parse_report_ts(col: Column | str, formats: Sequence[str] | None = None) -> Column:
     """Parse report-date text into ``TIMESTAMP_NTZ``, time of day kept; null when invalid.
 
     Date-only text gives midnight.  The instant is the day plus a
@@ -50,6 +65,8 @@ def parse_report_ts(col: Column | str) -> Column:
     on daylight-saving gaps.
     """
     text = _text(col)
+    if formats:
+        return _parse_with(text, formats)
     day = parse_report_date(text)
     clock = F.split(F.substring_index(text, " ", -1), ":")
     timed = F.size(clock) == 3

@@ -6,10 +6,9 @@ fraction, optional exponent, and no thousands separators.  Counts are
 truncated toward zero; anything that is not such a number, is not finite
 or does not fit a BIGINT becomes 0.  Negatives (corrections) stay.
 
-Numbers without an exponent are cut at the point as text, so a fraction of
-any length truncates.  Those with one go through ``decimal(38,18)`` rather
-than ``double``, which would accept suffixes such as ``12d`` and lose
-integers above 2^53.
+Numbers are cut at the point as text, after an exponent has moved it, so a
+fraction of any length truncates.  A cast to ``double`` would accept
+suffixes such as ``12d`` and lose integers above 2^53.
 """
 
 from __future__ import annotations
@@ -30,13 +29,27 @@ def is_decimal_text(col: Column | str) -> Column:
     return F.coalesce(_col(col).cast("string").rlike(DECIMAL_NUMBER_PATTERN), F.lit(False))
 
 
+def _whole_digits(text: Column) -> Column:
+    """Digits before the point of a number with an exponent.
+
+    Twenty zeros after the written digits already exceed a BIGINT, so no
+    more are added however large the exponent.
+    """
+    before, after = (F.regexp_extract(text, r"^[+-]?([0-9]*)\.?([0-9]*)", i) for i in (1, 2))
+    exponent = F.regexp_extract(text, "[eE]([+-]?[0-9]+)$", 1)
+    farthest = F.when(exponent.startswith("-"), F.lit(-(10**9))).otherwise(F.lit(10**9))
+    shift = F.greatest(F.least(F.coalesce(exponent.try_cast("int"), farthest), F.lit(10**9)), F.lit(-(10**9)))
+    digits = F.concat(before, after)
+    point = F.least(F.length(before) + shift, F.length(digits) + 20)
+    return F.rpad(digits, F.greatest(point, F.lit(0)), F.lit("0"))
+
+
 def parse_count(col: Column | str) -> Column:
     """The truncated BIGINT value of a number cell, or null when it is not one."""
     text = F.trim(_col(col).cast("string"), F.lit(" \t\n\r\f\u000b"))
-    whole = F.concat(F.regexp_extract(text, "^[+-]?", 0), F.lit("0"), F.regexp_extract(text, r"^[+-]?([0-9]*)", 1))
-    scaled = F.regexp_replace(text, r"(\.[0-9]{18})[0-9]+", "$1").try_cast("decimal(38,18)")
-    number = F.when(text.rlike("[eE]"), scaled.try_cast("long")).otherwise(whole.try_cast("long"))
-    return F.when(is_decimal_text(col), number)
+    digits = F.when(text.rlike("[eE]"), _whole_digits(text)).otherwise(F.regexp_extract(text, r"^[+-]?([0-9]*)", 1))
+    whole = F.concat(F.regexp_extract(text, "^[+-]?", 0), F.lit("0"), digits)
+    return F.when(is_decimal_text(col), whole.try_cast("long"))
 
 
 def coerce_count(col: Column | str) -> Column:

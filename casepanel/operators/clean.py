@@ -13,6 +13,8 @@ stage with no shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -52,6 +54,7 @@ def clean_cells(
     keep: list[str] | None = None,
     width_col: str | None = None,
     blank_risk: str = "nan",
+    date_formats: Sequence[str] | None = None,
 ) -> DataFrame:
     """Coerce bound cells into panel columns, keeping rows with invalid dates.
 
@@ -61,15 +64,16 @@ def clean_cells(
     risk is the empty text (no risk column at all, as opposed to a blank
     cell, which becomes ``blank_risk``).  With ``width_col`` the same
     rule is applied per row, for inputs that mix sheets of several widths.
+    ``date_formats`` replaces the usual date spellings by the sheet's own.
     """
     missing = [f"c{i}" for i in range(CUMULATIVE_CELL + 1) if f"c{i}" not in bound.columns]
     if missing:
         raise ValueError(f"a report sheet needs columns c0..c3; missing {missing}")
     width = F.col(width_col) if width_col else None
     if grain == "day":
-        date = parse_report_date(F.col("c0")).alias("report_date")
+        date = parse_report_date(F.col("c0"), date_formats).alias("report_date")
     elif grain == "instant":
-        date = parse_report_ts(F.col("c0")).alias("report_ts")
+        date = parse_report_ts(F.col("c0"), date_formats).alias("report_ts")
     else:
         raise ValueError(f"grain must be 'day' or 'instant', not {grain!r}")
     return bound.select(
@@ -88,32 +92,37 @@ def clean_panel(
     grain: str = "day",
     keep: list[str] | None = None,
     width_col: str | None = None,
+    date_formats: Sequence[str] | None = None,
 ) -> DataFrame:
     """The clean panel: coerced rows whose report date is valid."""
-    cleaned = clean_cells(bound, grain=grain, keep=keep, width_col=width_col)
+    cleaned = clean_cells(bound, grain=grain, keep=keep, width_col=width_col, date_formats=date_formats)
     key = "report_date" if grain == "day" else "report_ts"
     return cleaned.where(F.col(key).isNotNull())
 
 
-def invalid_date(col: Column | str) -> Column:
+def invalid_date(col: Column | str, date_formats: Sequence[str] | None = None) -> Column:
     """True when a report-date cell fails the date rule (null included)."""
-    return parse_report_ts(col).isNull()
+    return parse_report_ts(col, date_formats).isNull()
 
 
-def rejected_rows(raw: DataFrame, date_col: str | None = None) -> DataFrame:
+def rejected_rows(
+    raw: DataFrame, date_col: str | None = None, date_formats: Sequence[str] | None = None
+) -> DataFrame:
     """Raw rows, all columns unchanged, that cleaning drops for a bad date."""
     name = date_col or raw.columns[0]
-    return raw.where(invalid_date(F.col(f"`{name}`")))
+    return raw.where(invalid_date(F.col(f"`{name}`"), date_formats))
 
 
-def cleaning_quality_report(bound: DataFrame, file_col: str = "source_file") -> DataFrame:
+def cleaning_quality_report(
+    bound: DataFrame, file_col: str = "source_file", date_formats: Sequence[str] | None = None
+) -> DataFrame:
     """Per feed file: rows read, rows dropped for bad dates and cells filled with defaults.
 
     One aggregation with conditional counts, partially aggregated on the
     map side, so a file with millions of rows costs one partial row per
     task before the shuffle.
     """
-    ok = parse_report_ts(F.col("c0")).isNotNull()
+    ok = parse_report_ts(F.col("c0"), date_formats).isNotNull()
 
     def count_if(cond: Column) -> Column:
         return F.count_if(F.coalesce(cond, F.lit(False)))

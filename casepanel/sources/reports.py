@@ -21,6 +21,8 @@ REPORT_SCHEMA = (
 SHEET_CELLS = 12
 # Positional names of the sheet cells after binding.
 CELL_NAMES = [f"c{i}" for i in range(SHEET_CELLS)]
+# Where a sheet holds the panel's roles, unless its reader says otherwise; the first four are required.
+ROLE_POSITIONS = {"report_date": 0, "district": 1, "daily_new": 2, "cumulative": 3, "active": 4, "risk_level": 11}
 # Lineage columns carried next to the cells when present.
 LINEAGE = ["source_file", "sheet_row", "loaded_at"]
 
@@ -58,6 +60,25 @@ def bind_columns(raw: DataFrame, cells: int = SHEET_CELLS, keep: list[str] | Non
     return renamed.select(*bound, *kept)
 
 
+def bind_roles(raw: DataFrame, positions: dict[str, int], keep: list[str] | None = None) -> DataFrame:
+    """Bind a sheet whose columns stand elsewhere: ``positions`` gives the place of each role in ``raw``.
+
+    The result has the cells that cleaning reads, so a sheet with the date
+    in its third column needs ``{"report_date": 2, ...}`` and nothing else.
+    The active count and the risk level may be left out and then take
+    their defaults.  Header names never matter.
+    """
+    unknown = sorted(set(positions) - set(ROLE_POSITIONS))
+    missing = [role for role in list(ROLE_POSITIONS)[:4] if role not in positions]
+    outside = {role: i for role, i in positions.items() if not 0 <= i < len(raw.columns)}
+    if unknown or missing or outside:
+        raise ValueError(f"cannot bind roles: unknown {unknown}, missing {missing}, outside the sheet {outside}")
+    kept = {raw.columns.index(k): k for k in keep or [] if raw.columns.count(k) == 1}
+    placed = raw.toDF(*[f"_{i}" for i in range(len(raw.columns))])
+    cells = [F.col(f"_{i}").cast("string").alias(f"c{ROLE_POSITIONS[role]}") for role, i in positions.items()]
+    return placed.select(*cells, *[F.col(f"_{i}").alias(k) for i, k in kept.items()])
+
+
 def read_bound_reports(spark: SparkSession, path: str) -> DataFrame:
     """Report rows bound by position, with their lineage columns."""
     return bind_columns(read_case_reports(spark, path), keep=LINEAGE)

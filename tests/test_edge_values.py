@@ -8,11 +8,12 @@ import os
 import pytest
 
 from casepanel import session
-from casepanel.functions.dates import parse_report_date
+from casepanel.functions.dates import parse_report_date, parse_report_ts
 from casepanel.functions.numbers import coerce_count
-from casepanel.operators import geo, overview, payloads, snapshot
+from casepanel.operators import clean, geo, overview, payloads, snapshot
 from casepanel.plans import jobs
 from casepanel.sources import tables
+from casepanel.sources.reports import bind_roles
 from pyspark.sql import functions as F
 from helpers import as_tuples, plan_text
 
@@ -37,12 +38,43 @@ def test_dates_with_a_line_break_are_rejected(spark):
         ("-1.7", -1),
         ("1.29e1", 12),
         ("2.9999999999999999999e0", 2),
+        ("29999999999999999999e-19", 2),
+        ("-.00000000000000000000199e22", -19),
+        ("92233720368547758079e-1", 2**63 - 1),
+        ("1e-99999999999", 0),
+        ("7e99999999999", 0),
+        ("0e99999999999", 0),
     ],
 )
 def test_counts_truncate_whatever_the_fraction(spark, text, count):
     assert as_tuples(spark.createDataFrame([(text,)], "t STRING").select(coerce_count("t"))) == [(count,)]
 
 
+def test_sheets_with_their_own_date_formats_and_column_order(spark):
+    raw = spark.createDataFrame(
+        [("x", "4", "31/03/2022", "A", "9"), ("x", "5", "30.03.2022 02:30", "B", "8"), ("x", "6", "2022-03-31", "C", "7")],
+        ["note", "new.cases", "date", "file", "total"],
+    )
+    bound = bind_roles(raw, {"report_date": 2, "district": 3, "daily_new": 1, "cumulative": 4}, keep=["file"])
+    formats = ["dd/MM/yyyy", "dd.MM.yyyy HH:mm"]
+    panel = clean.clean_panel(bound, keep=["file"], date_formats=formats)
+    assert as_tuples(panel.orderBy("district")) == [("A", DAY, "A", 4, 9, 0, ""), ("B", BEFORE, "B", 5, 8, 0, "")]
+    assert as_tuples(clean.rejected_rows(raw, "date", formats).select("file")) == [("C",)]
+    with pytest.raises(ValueError, match="missing"):
+        bind_roles(raw, {"report_date": 2})
+
+
+def test_own_date_formats_ignore_clock_changes_and_reject_padding(spark):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Europe/Berlin")
+    try:
+        rows = spark.createDataFrame([("27/03/2022 02:30",), ("27/03/2022 02:30 ",), (None,), ("31/12/1969 23:00",)], "t STRING")
+        found = as_tuples(rows.select(parse_report_ts("t", ["dd/MM/yyyy HH:mm"])))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert found == [(dt.datetime(2022, 3, 27, 2, 30),), (None,), (None,), (dt.datetime(1969, 12, 31, 23),)]
+
+
 def test_smallest_count_can_be_ranked(spark):
     rows = [(DAY, "A", 1, SMALLEST, SMALLEST, "low"), (DAY, "B", 1, 3, -2, "low")]
     panel = spark.createDataFrame(rows, PANEL)
