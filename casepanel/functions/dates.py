@@ -18,11 +18,13 @@ order.
 
 Sheets that spell dates otherwise name their own ``formats``, as Spark
 datetime patterns such as ``dd/MM/yyyy``, which then replace the shapes
-above.  The first pattern that fits the whole text wins.
+above.  The first pattern that fits the whole text wins.  As above,
+``yyyy`` takes four digits and a single letter one or two.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -32,13 +34,26 @@ from pyspark.sql import functions as F
 DATE_SHAPE = r"^\d{4}(-\d{1,2}-\d{1,2}( ([01]?\d|2[0-3]):[0-5]?\d:[0-5]?\d)?|/\d{1,2}/\d{1,2})\z"
 
 
+# Digits that a pattern's number fields take; Spark alone would accept more.
+FIELD_DIGITS = {"yyyy": r"\d{4}", **dict.fromkeys("MdHms", r"\d{1,2}")}
+
+
 def _text(col: Column | str) -> Column:
     return (F.col(col) if isinstance(col, str) else col).cast("string")
 
 
+def _pattern_shape(pattern: str) -> str:
+    """A regular expression for the texts of a datetime pattern; fields other than plain numbers fit any text."""
+    optional = {"[": "(", "]": ")?"}
+    parts = [m[0] for m in re.finditer(r"'[^']*'|([A-Za-z])\1*|.", pattern)]
+    other = [".+" if p[0].isalpha() or p[0] == "'" else optional.get(p, re.escape(p)) for p in parts]
+    return "^" + "".join(FIELD_DIGITS.get(p, o) for p, o in zip(parts, other)) + r"\z"
+
+
 def _parse_with(text: Column, formats: Sequence[str]) -> Column:
     """The instant of the first fitting pattern, read as UTC so that no local clock change moves it."""
-    tried = [F.try_to_timestamp(F.concat(text, F.lit(" +0000")), F.lit(f"{f} xx")) for f in formats]
+    zoned = F.concat(text, F.lit(" +0000"))
+    tried = [F.when(text.rlike(_pattern_shape(f)), F.try_to_timestamp(zoned, F.lit(f"{f} xx"))) for f in formats]
     seconds = (F.unix_micros(F.coalesce(*tried)) / F.lit(1_000_000).cast("decimal(7,0)")).cast("decimal(18,6)")
     return F.lit("1970-01-01").cast("timestamp_ntz") + F.make_dt_interval(secs=seconds)
 
@@ -77,6 +92,21 @@ def parse_report_ts(col: Column | str, formats: Sequence[str] | None = None) ->
     return day.cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), part(1), part(2), part(3))
 
 
+def recover_report_date(col: Column | str) -> Column:
+    """A date that the usual rule rejects but whose meaning is plain, as a ``DATE``; null otherwise.
+
+    Spaces around the text are ignored, ``d/M/yyyy`` is read day first,
+    and five digits are a spreadsheet's day number, counted from 1899-12-30.
+    """
+    text = F.trim(_text(col))
+    serial = F.when(text.rlike(r"^[0-9]{5}\z"), text.try_cast("int"))
+    return F.coalesce(
+        parse_report_date(text),
+        parse_report_date(text, ["d/M/yyyy"]),
+        F.date_add(F.lit("1899-12-30").cast("date"), serial),
+    )
+
+
 def month_key(col: Column | str) -> Column:
     """Calendar month of a date or timestamp as ``yyyy-MM`` text."""
     return F.date_format(col, "yyyy-MM")

@@ -17,14 +17,15 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from casepanel.functions.dates import iso_date
+from casepanel.functions.dates import iso_date, month_key
 from casepanel.functions.text import format_count, label_or_mark, short_number
 from casepanel.operators.risk import dominant_risk, risk_distribution
 from casepanel.operators.snapshot import district_figures, latest_snapshot
 from casepanel.operators.trends import daily_trend, latest_month, months_from_days
+from casepanel.session import materialize
 
 OVERVIEW_COLUMNS = [
     "date_start",
@@ -77,11 +78,11 @@ def rollup_snapshot(rollup: DataFrame) -> DataFrame:
     return rollup.where(F.col("report_date") == rollup.agg(F.max("report_date")).scalar())
 
 
-def rollup_district_figures(snap: DataFrame) -> DataFrame:
-    """Per-district figures from latest-day roll-up rows."""
+def rollup_district_figures(snap: DataFrame, *by: str) -> DataFrame:
+    """Per-district figures from latest-day roll-up rows, or from those of each ``by``."""
     return (
         snap.where(F.col("district").isNotNull())
-        .groupBy("district")
+        .groupBy(*by, "district")
         .agg(
             F.max("max_cumulative").alias("cumulative"),
             F.sum("daily_new").alias("daily_new"),
@@ -90,11 +91,11 @@ def rollup_district_figures(snap: DataFrame) -> DataFrame:
     )
 
 
-def rollup_risk_distribution(snap: DataFrame) -> DataFrame:
-    """Risk counts from latest-day roll-up rows."""
+def rollup_risk_distribution(snap: DataFrame, *by: str) -> DataFrame:
+    """Risk counts from latest-day roll-up rows, or from those of each ``by``."""
     return (
         snap.where(F.col("risk_level") != "")
-        .groupBy(F.col("risk_level").alias("level"))
+        .groupBy(*by, F.col("risk_level").alias("level"))
         .agg(F.sum("rows").alias("count"))
     )
 
@@ -123,15 +124,16 @@ def series_kpis(daily: DataFrame) -> DataFrame:
     )
 
 
-def district_kpis(figures: DataFrame) -> DataFrame:
-    """One row from latest-day district figures: active total and both leaders."""
+def district_kpis(figures: DataFrame, *by: str) -> DataFrame:
+    """One row from latest-day district figures, or one of each ``by``: active total and both leaders."""
     zero = F.lit(0).cast("long")
     by_active = F.min_by(F.struct("district", "active"), F.struct(F.bitwise_not(F.col("active")), F.col("district")))
     by_cum = F.min_by(
         F.struct("district", "cumulative"), F.struct(F.bitwise_not(F.col("cumulative")), F.col("district"))
     )
-    agg = figures.agg(F.sum("active").alias("t"), by_active.alias("a"), by_cum.alias("c"))
+    agg = figures.groupBy(*by).agg(F.sum("active").alias("t"), by_active.alias("a"), by_cum.alias("c"))
     return agg.select(
+        *by,
         F.coalesce(F.col("t"), zero).alias("active_total"),
         F.coalesce(F.col("a.district"), F.lit("")).alias("active_top_district"),
         F.coalesce(F.col("a.active"), zero).alias("active_top_value"),
@@ -167,6 +169,34 @@ def overview(panel: DataFrame) -> DataFrame:
     return overview_from_rollup(panel_rollup(panel))
 
 
+def overview_history(panel: DataFrame) -> DataFrame:
+    """The KPI record as it stands on every report day, from that day's and earlier rows.
+
+    District and risk figures are those of the day alone.  All parts come
+    from one written roll-up and have one row per day when they are joined.
+    """
+    rollup = materialize(panel_rollup(panel))
+    day = "report_date"
+    month = Window.partitionBy(month_key(day)).orderBy(day).rowsBetween(Window.unboundedPreceding, 0)
+    series = rollup_daily(rollup).select(
+        day,
+        rollup.agg(F.min(day)).scalar().alias("date_start"),
+        F.col(day).alias("date_end"),
+        F.col(day).alias("latest_date"),
+        F.col("daily_new").alias("latest_daily_new"),
+        F.col("cumulative").alias("latest_cumulative"),
+        month_key(day).alias("latest_month"),
+        F.sum("daily_new").over(month).alias("latest_month_new"),
+    )
+    districts = district_kpis(rollup_district_figures(rollup, day), day)
+    risks = dominant_risk(rollup_risk_distribution(rollup, day), day)
+    # A day on which no row names a district, or none has a risk level, takes the empty defaults.
+    numbers = ["active_total", "active_top_value", "cum_top_value", "risk_main_pct"]
+    texts = ["active_top_district", "cum_top_district", "risk_main_level"]
+    joined = series.join(districts, day, "left").join(risks, day, "left")
+    return joined.fillna(0, numbers).fillna("", texts).select(*OVERVIEW_COLUMNS)
+
+
 def stored_overview(panel: DataFrame) -> DataFrame:
     """The KPI record of a table partitioned by ``report_date``.
 

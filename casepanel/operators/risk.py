@@ -38,14 +38,15 @@ def risk_shares(dist: DataFrame) -> DataFrame:
     ).orderBy("level")
 
 
-def dominant_risk(dist: DataFrame) -> DataFrame:
-    """One row: the commonest level and its share rounded to one decimal; ``("", 0.0)`` if none.
+def dominant_risk(dist: DataFrame, *by: str) -> DataFrame:
+    """One row, or one of each ``by``: the commonest level and its rounded share; ``("", 0.0)`` if none.
 
     A tie goes to the level first in code point order.
     """
     best = F.min_by(F.struct("level", "count"), F.struct(F.negative(F.col("count")), F.col("level")))
-    agg = dist.agg(best.alias("b"), F.sum("count").alias("total"))
+    agg = dist.groupBy(*by).agg(best.alias("b"), F.sum("count").alias("total"))
     return agg.select(
+        *by,
         F.coalesce(F.col("b.level"), F.lit("")).alias("risk_main_level"),
         F.when(F.col("b.level").isNull(), F.lit(0.0))
         .otherwise(percent_1dp(F.col("b.count"), F.col("total")))

@@ -9,7 +9,7 @@ aggregation, so a hot district or day never lands in one task whole.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from casepanel.functions.dates import month_key, parse_report_ts
@@ -87,3 +87,28 @@ def raw_daily_trend(bound: DataFrame) -> DataFrame:
         .where(F.col("report_ts").isNotNull())
         .orderBy("report_ts", "raw_date")
     )
+
+
+def district_weekly_trend(panel: DataFrame) -> DataFrame:
+    """Per district and report day: new cases of the last seven days, and their change on the week before.
+
+    Weeks are calendar days, so days without reports add nothing.  The
+    change is null when the week before had no new cases, or fewer than
+    none after corrections.  Rows are summed per day before the window, so
+    it orders at most one row per calendar day of a district.
+    """
+    days = (
+        panel.where(F.col("district").isNotNull())
+        .groupBy("report_date", "district")
+        .agg(F.sum("daily_new").alias("daily_new"))
+    )
+    by_day = Window.partitionBy("district").orderBy(F.unix_date("report_date"))
+    before = F.sum("daily_new").over(by_day.rangeBetween(-13, -7))
+    weeks = days.withColumns(
+        {
+            "new_7d": F.sum("daily_new").over(by_day.rangeBetween(-6, 0)),
+            "previous_7d": F.coalesce(before, F.lit(0).cast("long")),
+        }
+    )
+    new, previous = F.col("new_7d").cast("double"), F.col("previous_7d").cast("double")
+    return weeks.withColumn("change_pct", F.when(previous > 0, F.lit(100.0) * (new - previous) / previous))

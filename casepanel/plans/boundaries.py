@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from casepanel.operators import geo
-from casepanel.plans.reports import latest_active
+from casepanel.operators import geo, places
+from casepanel.plans.reports import clean_panel, latest_active
 from casepanel.sources.reports import table_path
 
 BOUNDARIES = "boundary_files"
@@ -33,3 +33,8 @@ def boundary_map(spark: SparkSession, data_dir: str) -> DataFrame:
 def unmatched_districts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest-day districts without shapes and shapes without latest-day data."""
     return geo.unmatched_districts(latest_active(spark, data_dir), read_boundaries(spark, data_dir))
+
+
+def conform_district_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every spelling of a district with one name for the place: its shape's, where there is one."""
+    return places.conform_district_names(clean_panel(spark, data_dir), read_boundaries(spark, data_dir))

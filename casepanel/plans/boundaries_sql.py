@@ -57,3 +57,15 @@ WITH {CELLS},{PANEL},{SNAPSHOT},{FEATURES}
 SELECT district, 'no_shape' AS side FROM figures WHERE district NOT IN (SELECT district FROM shapes)
 UNION ALL
 SELECT district, 'no_data' AS side FROM shapes WHERE district NOT IN (SELECT district FROM figures)"""
+
+CONFORM_DISTRICT_NAMES_SQL = f"""
+WITH {CELLS},{PANEL},{FEATURES},
+names AS (
+    SELECT district, count(*) AS rows, trim(lower(nfc_normalize(district)), ' ') AS place
+    FROM panel WHERE district IS NOT NULL GROUP BY district
+),
+drawn AS (SELECT trim(lower(nfc_normalize(district)), ' ') AS place, min(district) AS shape FROM shapes GROUP BY 1)
+SELECT district,
+       coalesce(shape, first_value(district) OVER (PARTITION BY place ORDER BY rows DESC, district)) AS canonical,
+       shape IS NOT NULL AS has_shape, rows
+FROM names LEFT JOIN drawn USING (place)"""

@@ -62,3 +62,7 @@ def upserted_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     merged = panel_upsert_latest(spark, data_dir).select(*clean.PANEL_COLUMNS)
     return ov.overview_from_rollup(materialize(ov.panel_rollup(merged)))
 
+
+def trend_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each report day's totals changed as late rows and corrections were loaded."""
+    return corrections.revision_history(versioned_panel(bound_reports(spark, data_dir)))

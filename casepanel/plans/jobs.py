@@ -9,15 +9,25 @@ table's files.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from casepanel.functions.dates import recover_report_date
 from casepanel.operators import clean, payloads, snapshot
 from casepanel.operators import overview as ov
 from casepanel.operators.trends import months_from_days
 from casepanel.plans.reports import reports_path
 from casepanel.session import materialize, run_folder
-from casepanel.sources.reports import LINEAGE, REPORT_SCHEMA, bind_columns, read_case_reports
+from casepanel.sources.reports import (
+    LINEAGE,
+    REPORT_SCHEMA,
+    ROLE_POSITIONS,
+    bind_columns,
+    bind_roles,
+    read_case_reports,
+)
 from casepanel.sources.tables import read_table, write_day_partitioned
 
 PANEL_SCHEMA = (
@@ -30,20 +40,29 @@ def _count(df: DataFrame, name: str) -> tuple[DataFrame, Observation]:
     return df.observe(obs, F.count(F.lit(1)).alias("rows")), obs
 
 
-def ingest_reports(spark: SparkSession, raw: DataFrame, out_dir: str) -> dict[str, int]:
+def ingest_reports(
+    spark: SparkSession,
+    raw: DataFrame,
+    out_dir: str,
+    positions: dict[str, int] | None = None,
+    date_formats: Sequence[str] | None = None,
+) -> dict[str, int]:
     """Clean raw report rows into ``out_dir/panel`` and quarantine bad dates in ``out_dir/quarantine``.
 
     Both tables are replaced entirely, so a rerun gives the same tables.
-    The panel is partitioned by report day.  Returns the rows read,
-    written and quarantined, and checks that they add up.
+    The panel is partitioned by report day.  Sheets of another layout give
+    the ``positions`` of their roles and their ``date_formats``.  Returns
+    the rows read, written and quarantined, and checks that they add up.
     """
-    panel = clean.clean_panel(bind_columns(raw, keep=LINEAGE)).select(*clean.PANEL_COLUMNS)
+    bound = bind_roles(raw, positions) if positions else bind_columns(raw, keep=LINEAGE)
+    panel = clean.clean_panel(bound, date_formats=date_formats).select(*clean.PANEL_COLUMNS)
     write_day_partitioned(panel, f"{out_dir}/panel")
-    # The quarantine pass scans the input exactly once, so it also counts the rows read.
-    # (The panel write samples its input for range bounds, so metrics observed there
-    # would count some rows twice; its stored row count is read from the files instead.)
+    # The quarantine pass reads every row, so it also counts them.
     counted_raw, read_obs = _count(raw, "rows_read")
-    rejected, quarantined_obs = _count(clean.rejected_rows(counted_raw), "rows_quarantined")
+    date_column = raw.columns[(positions or ROLE_POSITIONS)["report_date"]]
+    rejected, quarantined_obs = _count(
+        clean.rejected_rows(counted_raw, date_column, date_formats), "rows_quarantined"
+    )
     rejected.write.mode("overwrite").parquet(f"{out_dir}/quarantine")
     metrics = {
         "rows_read": read_obs.get["rows"],
@@ -69,6 +88,79 @@ def stored_panel_overview(spark: SparkSession, data_dir: str, out_dir: str | Non
     return ov.stored_overview(stored)
 
 
+# Sheets that are read for testing and hospital figures: tests, deaths and patients take the places of
+# new, cumulative and active cases, and dates may also be written day first.
+HOSPITAL_POSITIONS = {"report_date": 0, "district": 1, "daily_new": 7, "cumulative": 6, "active": 8, "risk_level": 11}
+HOSPITAL_DATE_FORMATS = ["yyyy-M-d", "yyyy/M/d", "yyyy-M-d H:m:s", "d/M/yyyy"]
+
+
+def ingest_custom_layout(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    positions: dict[str, int] = HOSPITAL_POSITIONS,
+    date_formats: Sequence[str] = HOSPITAL_DATE_FORMATS,
+) -> DataFrame:
+    """Store a panel from sheets of another layout; by default one of tests, deaths and hospital patients."""
+    out = out_dir or run_folder(spark, "custom_panel")
+    ingest_reports(spark, read_case_reports(spark, reports_path(data_dir)), out, positions, date_formats)
+    return read_table(spark, f"{out}/panel", PANEL_SCHEMA).select(*clean.PANEL_COLUMNS)
+
+
+# Replay of quarantined rows.  Replay k writes the rows it recovered and those still waiting under
+# quarantine/_replays, then its record under runs/, which is its commit.  Readers see committed replays
+# only, and one that stopped early is redone under the same number.  A full refresh replaces the
+# quarantine folder and so the replays in it.
+
+
+def _last_replay(spark: SparkSession, store: str) -> int | None:
+    runs = read_table(spark, f"{store}/quarantine/_replays/runs", "recovered BIGINT, run_id BIGINT")
+    return runs.agg(F.max("run_id")).first()[0]
+
+
+def waiting_rows(spark: SparkSession, store: str) -> DataFrame:
+    """Quarantined report rows, unchanged, that no replay has recovered."""
+    last = _last_replay(spark, store)
+    folder = "" if last is None else f"/_replays/waiting/run_id={last}"
+    return read_table(spark, f"{store}/quarantine{folder}", REPORT_SCHEMA)
+
+
+def replay_quarantined(spark: SparkSession, store: str) -> int:
+    """Move quarantined rows whose date can be recovered into the stored panel; return their number."""
+    last = _last_replay(spark, store)
+    run_id = 0 if last is None else last + 1
+    replays = f"{store}/quarantine/_replays"
+    waiting = waiting_rows(spark, store)
+    date = recover_report_date("report_date")
+    dated = waiting.where(date.isNotNull()).withColumn("report_date", date.cast("string"))
+    rows = clean.clean_panel(bind_columns(dated, keep=LINEAGE)).select(*clean.PANEL_COLUMNS)
+    rows.write.mode("overwrite").parquet(f"{replays}/panel/run_id={run_id}")
+    recovered = spark.read.schema(PANEL_SCHEMA).parquet(f"{replays}/panel/run_id={run_id}").count()
+    if recovered:
+        waiting.where(date.isNull()).write.mode("overwrite").parquet(f"{replays}/waiting/run_id={run_id}")
+        record = spark.createDataFrame([(recovered,)], "recovered BIGINT")
+        record.write.mode("overwrite").parquet(f"{replays}/runs/run_id={run_id}")
+    return recovered
+
+
+def replayed_panel(spark: SparkSession, store: str) -> DataFrame:
+    """The stored panel with the rows that replays have moved into it, which have ``replayed`` true."""
+    last = _last_replay(spark, store)
+    moved = read_table(spark, f"{store}/quarantine/_replays/panel", f"{PANEL_SCHEMA}, run_id BIGINT")
+    moved = moved.where(F.col("run_id") <= F.lit(-1 if last is None else last))
+    first = read_table(spark, f"{store}/panel", PANEL_SCHEMA)
+    parts = [t.select(*clean.PANEL_COLUMNS, F.lit(r).alias("replayed")) for t, r in ((first, False), (moved, True))]
+    return parts[0].unionByName(parts[1])
+
+
+def replay_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store the clean panel, then recover quarantined rows into it; returns the panel afterwards."""
+    out = out_dir or run_folder(spark, "replayed_panel")
+    ingest_reports(spark, read_case_reports(spark, reports_path(data_dir)), out)
+    replay_quarantined(spark, out)
+    return replayed_panel(spark, out)
+
+
 # Incremental refresh.  Store layout: panel/run_id=k, quarantine/run_id=k, plans/run_id=k and
 # runs/run_id=k.  A run's record under runs/ is written last and is its commit; readers only see
 # committed runs.  A run that stops before its commit is redone under the same run id, which

@@ -202,3 +202,12 @@ def latest_active(spark: SparkSession, data_dir: str) -> DataFrame:
 def heat_scale(spark: SparkSession, data_dir: str) -> DataFrame:
     return geo.heat_scale(latest_active(spark, data_dir))
 
+
+def district_weekly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """New cases per district over the last seven days and their change on the week before, for every report day."""
+    return trends.district_weekly_trend(panel(spark, data_dir))
+
+
+def overview_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The headline KPI record as it stands on every report day."""
+    return ov.overview_history(panel(spark, data_dir))

@@ -382,3 +382,41 @@ FROM panel WHERE district IS NOT NULL
 GROUP BY district HAVING max(report_date) < (SELECT max(report_date) FROM panel)
 ORDER BY days_behind DESC, district"""
 )
+
+DISTRICT_WEEKLY_TREND_SQL = with_panel(
+    """
+, days AS (
+    SELECT report_date, district, CAST(sum(daily_new) AS BIGINT) AS daily_new
+    FROM panel WHERE district IS NOT NULL GROUP BY ALL
+),
+weeks AS (
+    SELECT d.report_date, d.district, d.daily_new,
+           CAST(sum(e.daily_new) FILTER (WHERE e.report_date > d.report_date - 7) AS BIGINT) AS new_7d,
+           CAST(coalesce(sum(e.daily_new) FILTER (WHERE e.report_date <= d.report_date - 7), 0) AS BIGINT)
+               AS previous_7d
+    FROM days d JOIN days e
+      ON d.district = e.district AND e.report_date BETWEEN d.report_date - 13 AND d.report_date
+    GROUP BY ALL
+)
+SELECT *, CASE WHEN previous_7d > 0 THEN 100.0::DOUBLE * (new_7d - previous_7d) / previous_7d END AS change_pct
+FROM weeks"""
+)
+
+TREND_REVISION_HISTORY_SQL = with_panel(
+    """
+, loads AS (
+    SELECT DISTINCT report_date, CAST(loaded_at AS DATE) AS loaded_on FROM panel_ts WHERE district IS NOT NULL
+),
+known AS (
+    SELECT l.loaded_on, p.* FROM loads l JOIN panel_ts p
+      ON p.report_date = l.report_date AND CAST(p.loaded_at AS DATE) <= l.loaded_on
+    WHERE p.district IS NOT NULL
+    QUALIFY row_number() OVER (
+        PARTITION BY l.report_date, l.loaded_on, p.district
+        ORDER BY loaded_at DESC, source_file DESC, sheet_row DESC,
+                 daily_new DESC, cumulative DESC, active DESC, risk_level DESC) = 1
+)
+SELECT report_date, loaded_on, count(*) AS districts, CAST(sum(daily_new) AS BIGINT) AS daily_new,
+       CAST(sum(cumulative) AS BIGINT) AS cumulative
+FROM known GROUP BY report_date, loaded_on"""
+)

@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casepanel.operators import clean
+from casepanel.operators import clean, corrections
 from casepanel.operators import overview as ov
+from casepanel.plans.reports import clean_panel
 from casepanel.session import materialize, run_folder
 from casepanel.sources.reports import table_path
 from casepanel.sources.tables import read_table, write_day_partitioned
@@ -78,3 +79,9 @@ def workbook_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = workbook_rows(_decoded(spark, data_dir))
     panel = clean_workbook_rows(rows).select(*clean.PANEL_COLUMNS)
     return ov.overview_from_rollup(materialize(ov.panel_rollup(panel)))
+
+
+def panel_replacement_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What would change if the workbook folder replaced the report table, before anything is stored."""
+    new = clean_workbook_rows(workbook_rows(_decoded(spark, data_dir)))
+    return corrections.panel_diff(clean_panel(spark, data_dir), new)

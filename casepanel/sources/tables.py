@@ -19,14 +19,12 @@ from pyspark.sql import functions as F
 def write_day_partitioned(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Write a panel table partitioned by ``report_date``.
 
-    Rows are range-partitioned on the day first, so each task writes a
-    contiguous run of days instead of a small file into every day's
-    folder.  The range key ends with a hash of the whole row, so even a
-    single (day, district) holding a large share of the rows is split
-    over several tasks; the hash is deterministic, so a retried task
-    receives exactly the rows of the first attempt.
+    Rows are brought together by day first, so a task does not write a
+    small file into every day's folder.  Adaptive execution then sizes the
+    tasks: it joins small days and splits a day that holds a large share
+    of the rows.  The input is read once, with no sampling pass.
     """
-    clustered = df.repartitionByRange("report_date", "district", F.xxhash64(*df.columns))
+    clustered = df.hint("rebalance", F.col("report_date"))
     clustered.write.mode(mode).option("partitionOverwriteMode", "static").partitionBy("report_date").parquet(path)
 
 

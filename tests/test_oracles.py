@@ -9,7 +9,8 @@ import os
 import duckdb
 import pytest
 
-from casepanel.plans import corrections, reports
+from casepanel.plans import boundaries, corrections, reports
+from casepanel.plans import boundaries_sql as bsql
 from casepanel.plans import reports_sql as rsql
 
 CASES = {
@@ -31,6 +32,9 @@ CASES = {
     "heat_scale": (reports.heat_scale, rsql.HEAT_SCALE_SQL),
     "panel_rollup": (reports.panel_rollup, rsql.PANEL_ROLLUP_SQL),
     "districts_missing_latest": (reports.districts_missing_latest, rsql.DISTRICTS_MISSING_LATEST_SQL),
+    "district_weekly_trend": (reports.district_weekly_trend, rsql.DISTRICT_WEEKLY_TREND_SQL),
+    "trend_revision_history": (corrections.trend_revision_history, rsql.TREND_REVISION_HISTORY_SQL),
+    "conform_district_names": (boundaries.conform_district_names, bsql.CONFORM_DISTRICT_NAMES_SQL),
     "duplicate_report_keys": (corrections.duplicate_report_keys, rsql.DUPLICATE_REPORT_KEYS_SQL),
     "panel_upsert_latest": (corrections.panel_upsert_latest, rsql.PANEL_UPSERT_LATEST_SQL),
 }
