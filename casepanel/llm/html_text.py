@@ -4,7 +4,8 @@
    vector: how often it stands on every page of the host.  A vector is summed to two hashes, so equal
    vectors are found by grouping, and no page or host has to fit into one task.
 2. Tokens with the same vector form an equivalence class.  A class is valid if it has several tokens
-   and is on at least half of the host's pages (five or more).  The valid classes, those on every page
+   and is on at least half of the host's pages (five or more).  Exact copies of a page count once, so
+   an article that is copied often is no template.  The valid classes, those on every page
    outside and the rarer ones nested within, are the host's template.
 3. What stands between template tokens are the slots.  Slots in menus, headers, footers, sidebars,
    notices, adverts, forms and comments are left out by the tags that open them; the others are the
@@ -12,7 +13,7 @@
 
 Blocks are joined by two line breaks, and white space within a block becomes one space.
 
-Defined results: a null or empty page has an empty text.  Hosts with under five pages have no template;
+Defined results: a null or empty page has an empty text.  Hosts with under five different pages have no template;
 their pages are read by their tags alone.  Repeated pages get the same text each time.  Long texts in
 a marked article are kept even if they repeat: they are copies of an article, not a template.
 """
@@ -157,7 +158,7 @@ def templates(pages: DataFrame) -> DataFrame:
         for batch in batches:
             sums: dict[tuple[str, int], list[int]] = {}
             for host, page in zip(batch["host"].to_pylist(), batch["html"].to_pylist(), strict=True):
-                own = _token(page)  # copies of a page count as one column of the vector, taken several times
+                own = _token(page)
                 for token, n in [(0, 1), *page_tokens(page).items()]:  # token 0 counts the host's pages
                     cell = sums.setdefault((host, token), [0, 0, 0])
                     draw = _token(f"{own} {n}")
@@ -169,7 +170,7 @@ def templates(pages: DataFrame) -> DataFrame:
             columns = [pa.array(hosts, pa.string()), *(pa.array(c, pa.int64()) for c in (tokens, n, one, two))]
             yield pa.RecordBatch.from_arrays(columns, ["host", "token", "n", "one", "two"])
 
-    rows = pages.where("html IS NOT NULL").select(host_of(F.col("url")).alias("host"), "html")
+    rows = pages.where("html IS NOT NULL").select(host_of(F.col("url")).alias("host"), "html").distinct()
     found = rows.mapInArrow(vectors, "host STRING, token BIGINT, n BIGINT, one BIGINT, two BIGINT")
     found = found.groupBy("host", "token").agg(*[F.sum(c).alias(c) for c in ("n", "one", "two")])
     found = materialize(found.where(F.col("n") >= LEAST_PAGES))
