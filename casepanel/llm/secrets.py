@@ -22,9 +22,9 @@ from casepanel.llm.tables import hashed_sample
 from casepanel.session import materialize
 
 KEY_NAMES = r"pass(?:word|wd|phrase)?|pwd|secret|token|api[_-]?key|access[_-]?key|private[_-]?key|auth"
-ASSIGNED = rf"(?i:{KEY_NAMES})[\"']?\s{{0,3}}[:=]\s{{0,3}}[\"']?[^\s\"']{{6,200}}"
-FORMATS = r"AKIA[0-9A-Z]{16}|gh[pousr]_[A-Za-z0-9]{36}|xox[abprs]-[A-Za-z0-9-]{10,100}|-----BEGIN [A-Z ]{0,30}PRIVATE KEY-----"
-RANDOM = r"(?=[A-Za-z+/_-]{0,40}+[0-9])[A-Za-z0-9+/_-]{32,200}+"
+ASSIGNED = rf"(?i:{KEY_NAMES})[\"']?\s{{0,3}}[:=]\s{{0,3}}[\"']?[^\s\"']{{6,}}+"
+FORMATS = r"AKIA[0-9A-Z]{16}|gh[pousr]_[A-Za-z0-9]{36}|xox[abprs]-[A-Za-z0-9-]{10,}+|-----BEGIN [A-Z ]{0,30}PRIVATE KEY-----"
+RANDOM = r"(?=[A-Za-z+/_-]{0,40}+[0-9])[A-Za-z0-9+/_-]{32,}+"
 CANDIDATE = rf"(?<![A-Za-z0-9])(?:{ASSIGNED}|{FORMATS}|{RANDOM})"
 #: Every text with a candidate has one of these; others skip the long pattern.
 HINT = r"[0-9:=]|xox|-----BEGIN"
