@@ -2,8 +2,8 @@
 
 Hidden states emit word classes: every frequent word is a class of its own, others share one by their
 last letters, and a text ends with an end token.  A class then emits its word by its share of the
-class.  Training (Baum-Welch) takes as many turns as there are parts of the training texts; each turn
-reads one part, and expected counts are summed over all tasks and added to those of earlier turns.
+class.  Every turn of the training (Baum-Welch) reads all training texts under one model, and expected
+counts are summed over all tasks.
 
 Word counts cover the whole training corpus and can be of any size: words with over one in
 ``FREQUENT`` of all tokens are at most that many and known to every task; the counts of the others
@@ -20,7 +20,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casepanel.llm.arrays import TextBlock, text_blocks
@@ -176,12 +176,12 @@ def _sequences(texts: pa.Array, words: Vocabulary) -> tuple[np.ndarray, ...]:
     return *(np.concatenate(c) for c in columns), np.concatenate(ends)
 
 
-def train(texts: DataFrame, part: Column, words: Vocabulary, turns: int = TURNS) -> Model:
-    """Baum-Welch over ``texts``; turn i reads the rows where ``part`` modulo ``turns`` is i."""
-    model, total = first_model(words), 0.0
+def train(texts: DataFrame, words: Vocabulary, turns: int = TURNS) -> Model:
+    """Baum-Welch over all ``texts`` in every turn."""
+    model = first_model(words)
     n_classes = len(words.class_tokens)
     shared = texts.sparkSession.sparkContext.broadcast(words)
-    for turn in range(turns):
+    for _ in range(turns):
 
         def expect(batches: Iterator[pa.RecordBatch], model: Model = model) -> Iterator[pa.RecordBatch]:
             sums = np.zeros((1 + STATES + n_classes, STATES))
@@ -192,11 +192,11 @@ def train(texts: DataFrame, part: Column, words: Vocabulary, turns: int = TURNS)
             some = np.flatnonzero(sums.ravel())
             yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(sums.ravel()[some])], ["cell", "n"])
 
-        rows = texts.where(F.pmod(part, F.lit(turns)) == turn).select("text")
-        found = rows.mapInArrow(expect, "cell BIGINT, n DOUBLE").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
+        found = texts.select("text").mapInArrow(expect, "cell BIGINT, n DOUBLE")
+        found = found.groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
         sums = np.zeros((1 + STATES + n_classes) * STATES)
         sums[found["cell"].to_numpy()] = found["n"].to_numpy()
-        total = total / 2 + sums.reshape(-1, STATES)  # earlier turns were judged by a poorer model
+        total = sums.reshape(-1, STATES)
         model = _model(total[0], total[1 : 1 + STATES], total[1 + STATES :])
     return model
 
@@ -261,7 +261,7 @@ def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     training = docs.where(draw % 10 != 0)
     counts = materialize(count_words(training))
     words = vocabulary(counts)
-    model = train(training, F.xxhash64("doc_id"), words)
+    model = train(training, words)
     scores = score_texts(docs, counts, words, model)
     return scores.select(
         "doc_id",
