@@ -7,6 +7,7 @@ a value has one surrogate in every document, however it is spaced or bracketed:
 - Numbers go through a keyed permutation of all numbers of their length, put back into the layout of
   the original.  Country codes, a card's first digit and whether its check digit holds are kept.
 - Names keep title, gender and script: given names come from a list, surnames are built of syllables.
+  Where a text has a name after a title, its given name and surname are replaced alike all over the text.
 - E-mail addresses get a new local part and a new host below ``example``.
 
 Collisions are checked over the distinct values of the whole corpus: where a surrogate is itself a
@@ -28,6 +29,7 @@ from casepanel.session import materialize
 
 MALE_TITLES = "Mr|Herr|Señor|Monsieur|Signor|господин"
 FEMALE_TITLES = "Mrs|Ms|Miss|Frau|Señora|Madame|Mme|Signora|госпожа"
+TITLES = rf"{MALE_TITLES}|{FEMALE_TITLES}|Dr|Doctor|Prof|Professor|Professeur|Docteur|доктор|профессор"
 GIVEN = {
     ("male", "latin"): "Adam Bruno Carl Daniel Emil Felix Gustav Hugo Ivan Jonas Karl Leo Martin Noah Oscar Paul",
     ("female", "latin"): "Anna Bella Clara Diana Emma Flora Greta Helena Ida Julia Karin Laura Maria Nora Olga Paula",
@@ -45,10 +47,14 @@ PHONE = r"\+\d{1,3}[ .-]?\(?\d{2,4}\)?(?:[ .-]?\d{2,4}){2,4}(?!\d)|\(\d{3}\) ?\d
 SSN = r"\d{3}-\d{2}-\d{4}(?!\d)"
 CARD = r"\d{4}([ -]?)\d{4}\1\d{4}\1\d{1,7}(?!\d)"
 IBAN = r"[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2}(?: ?\d{4}){1,5}(?: ?\d{1,4})?(?![A-Za-z0-9])"
-NAME = rf"(?:{MALE_TITLES}|{FEMALE_TITLES})\.? \p{{Lu}}\p{{Ll}}+(?: \p{{Lu}}\p{{Ll}}+)?"
+#: A capital and more letters; further parts follow an apostrophe or a hyphen.
+NAME_WORD = r"\p{Lu}(?=['’]?\p{L})[\p{L}\p{M}]*+(?:['’-]\p{Lu}[\p{L}\p{M}]*+){0,3}"
+INITIALS = r"(?:\p{Lu}\. ?){0,4}"
+TITLE = rf"(?:(?:{TITLES})\.? ){{1,3}}"
+NAME = rf"{TITLE}{INITIALS}{NAME_WORD}(?: {INITIALS}{NAME_WORD})?"
 ENTITY = rf"(?<![\p{{L}}\p{{N}}@._%+-])(?:{EMAIL}|{IP}|{PHONE}|{SSN}|{CARD}|{IBAN}|{NAME})"
 #: Every text with an entity has one of these; others skip the long pattern.
-HINT = rf"@|\d[\d .-]{{5}}|(?:{MALE_TITLES}|{FEMALE_TITLES})\.? \p{{Lu}}"
+HINT = rf"@|\d[\d .-]{{5}}|(?:{TITLES})\.? \p{{Lu}}"
 
 
 def _number(*parts: Column | str | int) -> Column:
@@ -120,23 +126,31 @@ def _email(value: Column, *key: Column | str) -> Column:
     return F.concat(F.lit("u"), local, F.lit("@h"), host, F.lit(".example"))
 
 
+def _name_words(value: Column) -> Column:
+    """Initials, given name and surname of a name, without its title."""
+    return F.split(F.regexp_replace(F.regexp_replace(value, rf"^{TITLE}", ""), r"\.(?=\p{L})", ". "), " ")
+
+
 def _name(value: Column, *key: Column | str) -> Column:
-    words = F.split(F.regexp_replace(value, rf"^(?:{MALE_TITLES}|{FEMALE_TITLES})\.? ", ""), " ")
-    title = F.regexp_extract(value, rf"^(?:{MALE_TITLES}|{FEMALE_TITLES})\.? ", 0)
+    words = _name_words(value)
+    title = F.regexp_extract(value, rf"^{TITLE}", 0)
 
     def pick(choices: str, number: Column) -> Column:
         items = F.array(*[F.lit(c) for c in choices.split()])
         return F.element_at(items, (F.pmod(number, F.lit(len(choices.split()))) + 1).cast("int"))
 
     surname, given = F.element_at(words, -1), words[0]
-    male = value.rlike(rf"^(?:{MALE_TITLES})\.? ")
+    male = F.when(title.rlike(rf"\b(?:{MALE_TITLES})\b"), True).when(title.rlike(rf"\b(?:{FEMALE_TITLES})\b"), False)
+    male = F.coalesce(male, _number(*key, given) % 32 < 16)
     cyrillic = surname.rlike(r"^\p{IsCyrillic}")
 
     def built(script: str) -> Column:
         drawn = F.transform(F.sequence(F.lit(1), F.lit(6)), lambda i: pick(SYLLABLES[script], _number(*key, surname, i)))
         family = F.initcap(F.array_join(drawn, ""))
         names = [pick(GIVEN[gender, script], _number(*key, given)) for gender in ("male", "female")]
-        first = F.when(F.size(words) < 2, "").otherwise(F.concat(F.when(male, names[0]).otherwise(names[1]), F.lit(" ")))
+        chosen = F.when(male, names[0]).otherwise(names[1])
+        chosen = F.when(given.endswith("."), F.concat(F.left(chosen, F.lit(1)), F.lit("."))).otherwise(chosen)
+        first = F.when(F.size(words) < 2, "").otherwise(F.concat(chosen, F.lit(" ")))
         return F.concat(title, first, family)
 
     return F.when(cyrillic, built("cyrillic")).otherwise(built("latin"))
@@ -202,8 +216,30 @@ def _found(text: Column) -> Column:
     return F.when(text.rlike(HINT), F.regexp_extract_all(text, F.lit(ENTITY), F.lit(0)))
 
 
+def _name_parts(value: Column, new: Column) -> Column:
+    """Surname and given name (but no initial) of a name, each with what replaces it."""
+    old, made = _name_words(value), _name_words(new)
+    both = [F.struct(F.element_at(old, i).alias("old"), F.element_at(made, i).alias("new")) for i in (-1, 1)]
+    return F.filter(F.array(*both), lambda part: ~part["old"].endswith("."))
+
+
+def _renamed(gap: Column, parts: Column) -> Column:
+    """``gap`` with the whole words among ``parts`` replaced, in one pass."""
+    words = F.array_join(F.transform(parts, lambda part: part["old"]), "|")
+    pattern = F.concat(F.lit(r"(?<![\p{L}\p{M}\p{N}])(?:"), words, F.lit(r")(?![\p{L}\p{M}\p{N}])"))
+
+    def new(word: Column) -> Column:
+        return F.get(F.filter(parts, lambda part: part["old"] == word), F.lit(0))["new"]
+
+    found = F.transform(F.regexp_extract_all(gap, pattern, F.lit(0)), new)
+    return F.array_join(F.zip_with(F.split(gap, pattern, -1), found, lambda g, w: F.concat(g, F.coalesce(w, F.lit("")))), "")
+
+
 def replace_personal_data(docs: DataFrame, key: str, count: str | None = None) -> DataFrame:
-    """``docs`` with every found value in ``text`` replaced; ``count`` names a column for their number."""
+    """``docs`` with every found value in ``text`` replaced; ``count`` names a column for their number.
+
+    Further mentions of a found name without its title are replaced too, but not counted.
+    """
     text = F.col("text")
     values = docs.select(F.explode(F.array_distinct(_found(text))).alias("value")).distinct()
     values = materialize(values.withColumn("kind", kind_of(F.col("value"))))
@@ -227,7 +263,13 @@ def replace_personal_data(docs: DataFrame, key: str, count: str | None = None) -
 
     gaps = F.split(F.col("row.text"), ENTITY, -1)
     kinds = F.transform("found", lambda value: F.struct(value.alias("value"), kind_of(value).alias("kind")))
-    filled = F.zip_with(gaps, F.transform(kinds, new), lambda gap, value: F.concat(gap, F.coalesce(value, F.lit(""))))
+    made = F.transform(kinds, lambda item: F.struct(item["value"].alias("value"), item["kind"].alias("kind"), new(item).alias("new")))
+    rows = rows.withColumn("made", made)
+    names = F.filter("made", lambda item: item["kind"] == "name")
+    names = F.flatten(F.transform(names, lambda item: _name_parts(item["value"], item["new"])))
+    rows = rows.withColumn("names", F.array_distinct(names))
+    gaps = F.when(F.size("names") > 0, F.transform(gaps, lambda gap: _renamed(gap, F.col("names")))).otherwise(gaps)
+    filled = F.zip_with(gaps, F.transform("made", lambda item: item["new"]), lambda gap, value: F.concat(gap, F.coalesce(value, F.lit(""))))
     changed = F.when(F.size("found") > 0, F.array_join(filled, "")).otherwise(F.col("row.text"))
     columns = [changed.alias(c) if c == "text" else F.col("row")[c].alias(c) for c in docs.columns]
     if count:
