@@ -5,9 +5,11 @@ document with a smaller id; windows are judged on the texts as given.
 
 1. Every run of ``GRAM`` words has a hash, and a window's minimiser is the smallest hash in it.  Runs
    that are common in the corpus order last, so a phrase that many texts share rules no bucket.
-2. Consecutive windows with one minimiser travel as one packed string to the minimiser's bucket.
+2. Only minimisers that stand in several texts can have repeated windows.  They are found first, by
+   their hashes alone, and the windows of all others stay at home.
+3. Consecutive windows with one minimiser travel as one packed string to the minimiser's bucket.
    A task that holds the same string twice sends it once: the later documents are decided on the spot.
-3. A bucket is read in order of document ids.  Its windows get exact numbers by sorting, and one
+4. A bucket is read in order of document ids.  Its windows get exact numbers by sorting, and one
    whose number came before in another document is repeated.  A task keeps the distinct strings of
    one minimiser only, however often they repeat.
 
@@ -23,7 +25,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from casepanel.llm.arrays import TextBlock, mix, text_blocks
@@ -32,7 +34,7 @@ from casepanel.llm.tables import table
 WINDOW = 13
 GRAM = 3
 #: Counters for runs of ``GRAM`` words; their number is fixed, so what tasks share never grows.
-COUNTERS = 1 << 20
+COUNTERS = 1 << 16
 #: Packed words that a task compares at a time before it sends them.
 HELD_BYTES = 32_000_000
 _LAST = np.uint64(2**64 - 1)
@@ -77,6 +79,10 @@ def minimisers(block: TextBlock, size: int, common: np.ndarray) -> tuple[np.ndar
     return windows, least[windows]
 
 
+def _of_text(minimisers: np.ndarray, row: np.ndarray) -> np.ndarray:
+    return mix(minimisers + row.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+
+
 def joined_words(block: TextBlock, kept: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The kept words of a block's texts with one space between them: bytes, and where each text ends."""
     at, owner = np.flatnonzero(kept), block.owner[kept]
@@ -100,10 +106,43 @@ def _ranges(first: np.ndarray, size: int, group: np.ndarray) -> tuple[np.ndarray
     return new, first[new], first[last] - first[new] + size
 
 
+def shared_minimisers(docs: DataFrame, size: int, common: np.ndarray) -> DataFrame:
+    """``(id, minimisers)``: those of each document that another text may have too."""
+
+    def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows, keys = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
+            for block in text_blocks(batch["text"]):
+                first, least = minimisers(block, size, common.value)
+                row = block.owner[first]
+                new = np.ones(len(first), bool)
+                new[1:] = (least[1:] != least[:-1]) | (row[1:] != row[:-1])
+                rows.append(row[new] + block.first)
+                keys.append(least[new])
+            row, key = np.concatenate(rows), np.concatenate(keys)
+            _, one, place, n = np.unique(key, return_index=True, return_inverse=True, return_counts=True)
+            # Met twice here: shared for certain.  One row still tells the other tasks.
+            met = np.flatnonzero(n[place] > 1)
+            spread = mix(key[met] + row[met].astype(np.uint64))
+            bucket, row = np.concatenate([key[one], spread]), np.concatenate([row[one], row[met]])
+            known = pa.concat_arrays([pa.nulls(len(one), pa.int64()), pa.array(key[met].view(np.int64))])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(bucket.view(np.int64)), batch["doc_id"].take(pa.array(row)), known], ["bucket", "id", "known"]
+            )
+
+    rows = docs.where("doc_id IS NOT NULL").mapInArrow(collect, "bucket BIGINT, id BIGINT, known BIGINT")
+    n = F.count("*").over(Window.partitionBy("bucket"))
+    shared = rows.withColumn("n", n).where("n > 1 OR known IS NOT NULL")
+    return shared.groupBy("id").agg(F.collect_list(F.coalesce("known", "bucket")).alias("minimisers"))
+
+
 def packed_windows(batch: pa.RecordBatch, size: int, common: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Rows for the buckets: packed strings, and ranges of words (without a string) that are decided already."""
+    """Rows for the buckets: packed strings of windows with shared minimisers, and ranges of words
+    (without a string) that are decided already."""
     batch = batch.take(pc.sort_indices(batch["doc_id"]))
     ids, salt = batch["doc_id"].to_numpy(), batch["salt"].to_numpy()
+    listed = pc.list_value_length(batch["minimisers"]).to_numpy()
+    shared = _of_text(batch["minimisers"].flatten().to_numpy().view(np.uint64), np.repeat(np.arange(len(ids)), listed))
     held, held_bytes = [], 0
 
     def send() -> Iterator[pa.RecordBatch]:
@@ -135,6 +174,8 @@ def packed_windows(batch: pa.RecordBatch, size: int, common: np.ndarray) -> Iter
         new[1:] = (least[1:] != least[:-1]) | (first[1:] != first[:-1] + 1)
         head = np.flatnonzero(new)
         last = np.append(head[1:], len(first)) - 1
+        wanted = np.isin(_of_text(least[head], block.owner[first[head]] + block.first), shared)
+        head, last = head[wanted], last[wanted]
         start, end = first[head], first[last] + size - 1
         data, _ = joined_words(block, np.ones(len(block.starts), bool))
         lengths = block.ends - block.starts
@@ -216,24 +257,27 @@ def repeated_ranges(docs: DataFrame, size: int = WINDOW) -> DataFrame:
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield from packed_windows(batch, size, common.value)
+            # Not a filter of the table: that would make this exchange of texts another than the last one's.
+            yield from packed_windows(batch.filter(pc.is_valid(batch["minimisers"])), size, common.value)
 
-    packed = _salted(docs).where("doc_id IS NOT NULL").mapInArrow(
-        pack, "minimiser BIGINT, id BIGINT, start BIGINT, n INT, words BINARY"
-    )
+    shared = shared_minimisers(docs, size, common)
+    packed = _with(docs, shared).mapInArrow(pack, "minimiser BIGINT, id BIGINT, start BIGINT, n INT, words BINARY")
     buckets = packed.repartition("minimiser").sortWithinPartitions("minimiser", "id")
     return buckets.mapInArrow(_repeated_in_buckets(size), "id BIGINT, start BIGINT, n INT")
 
 
-def _salted(docs: DataFrame) -> DataFrame:
+def _with(docs: DataFrame, found: DataFrame) -> DataFrame:
+    """The texts with what was ``found`` for their id.  Both uses read one and the same exchange of texts."""
     salt = F.shiftrightunsigned(F.xxhash64("text"), 33).alias("salt")
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), salt, "text")
+    joined = docs.join(found, F.col("doc_id") == F.col("id"), "left")
+    return joined.select("doc_id", "text", salt, *(c for c in found.columns if c != "id"))
 
 
 def without_repeats(docs: DataFrame, size: int = WINDOW) -> DataFrame:
     """``(doc_id, n_words, n_removed, kept)``: each text's words that stay, joined by one space."""
     if size < GRAM:
         raise ValueError(f"a window has {GRAM} words at least")
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     found = repeated_ranges(docs, size).groupBy("id").agg(F.collect_list("start").alias("starts"), F.collect_list("n").alias("sizes"))
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -259,8 +303,7 @@ def without_repeats(docs: DataFrame, size: int = WINDOW) -> DataFrame:
                 columns = [own_ids, pa.array(total), pa.array(total - left), text.cast(pa.string())]
                 yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_words", "n_removed", "kept"])
 
-    rows = _salted(docs).join(found, F.col("doc_id") == F.col("id"), "left").select("doc_id", "salt", "text", "starts", "sizes")
-    return rows.mapInArrow(remove, "doc_id BIGINT, n_words BIGINT, n_removed BIGINT, kept STRING")
+    return _with(docs, found).mapInArrow(remove, "doc_id BIGINT, n_words BIGINT, n_removed BIGINT, kept STRING")
 
 
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
