@@ -46,6 +46,12 @@ def _whole_digits(text: Column) -> Column:
 
 def parse_count(col: Column | str) -> Column:
     """The truncated BIGINT value of a number cell, or null when it is not one."""
+    # Nearly all cells are integers written plainly; only the others need the rules for text.
+    plain = _col(col).try_cast("long")
+    return F.when(plain.cast("string") == _col(col).cast("string"), plain).otherwise(_parse_count_text(col))
+
+
+def _parse_count_text(col: Column | str) -> Column:
     text = F.trim(_col(col).cast("string"), F.lit(" \t\n\r\f\u000b"))
     digits = F.when(text.rlike("[eE]"), _whole_digits(text)).otherwise(F.regexp_extract(text, r"^[+-]?([0-9]*)", 1))
     whole = F.concat(F.regexp_extract(text, "^[+-]?", 0), F.lit("0"), digits)

@@ -9,7 +9,7 @@ aggregation, so a hot district or day never lands in one task whole.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from casepanel.functions.dates import month_key, parse_report_ts
@@ -70,6 +70,17 @@ def latest_month(monthly: DataFrame) -> DataFrame:
     )
 
 
+def steady_sum(measure: Column) -> Column:
+    """Sum of a DOUBLE column that does not depend on the order of its rows; 0.0 without values.
+
+    The values are added as decimals, exactly to 18 places.  Only a group
+    with a value or sum of 1e20 or more falls back to adding doubles.
+    """
+    exact = measure.try_cast("decimal(38,18)")
+    total = F.when(F.count(exact) == F.count(measure), F.try_sum(exact).cast("double"))
+    return F.coalesce(total, F.sum(measure), F.lit(0.0))
+
+
 def raw_daily_trend(bound: DataFrame) -> DataFrame:
     """The offline trend table: sum uncoerced measures per raw date text, then parse.
 
@@ -79,8 +90,8 @@ def raw_daily_trend(bound: DataFrame) -> DataFrame:
     two rows with the same ``report_ts``.
     """
     grouped = bound.groupBy(F.col("c0").alias("raw_date")).agg(
-        F.coalesce(F.sum(parse_measure("c2")), F.lit(0.0)).alias("daily_new"),
-        F.coalesce(F.sum(parse_measure("c3")), F.lit(0.0)).alias("cumulative"),
+        steady_sum(parse_measure("c2")).alias("daily_new"),
+        steady_sum(parse_measure("c3")).alias("cumulative"),
     )
     return (
         grouped.select("raw_date", parse_report_ts("raw_date").alias("report_ts"), "daily_new", "cumulative")

@@ -16,6 +16,7 @@ from casepanel.plans.reports import clean_panel
 from casepanel.session import materialize, run_folder
 from casepanel.sources.reports import table_path
 from casepanel.sources.tables import read_table, write_day_partitioned
+from casepanel.sources.versions import current_folder, publish
 from casepanel.sources.workbooks import decode_workbooks, unreadable_files, workbook_rows
 
 SHEETS = "sheet_files"
@@ -46,42 +47,44 @@ def unreadable_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     return unreadable_files(_decoded(spark, data_dir))
 
 
-def clean_workbook_rows(rows: DataFrame) -> DataFrame:
-    """Workbook rows cleaned into the panel, optional columns following each file's width.
+def clean_workbook_rows(decoded: DataFrame) -> DataFrame:
+    """Decoded workbooks cleaned into the panel, optional columns following each file's width.
 
-    A file narrower than four columns cannot be bound: the first of its
-    rows that is read fails the job, naming the file.
+    A file narrower than four columns cannot be bound: it fails the job,
+    which names the file, also when it has no rows under its header.
     """
     narrow = F.raise_error(F.concat(F.lit("workbook has fewer than 4 columns: "), "path")).cast("boolean")
-    rows = rows.where(F.when(F.col("width") < 4, narrow).otherwise(True))
+    rows = decoded.where(F.when(F.col("width") < 4, narrow).otherwise(F.col("sheet_row").isNotNull()))
     return clean.clean_panel(rows, keep=["path", "sheet_row"], width_col="width").select(*WORKBOOK_PANEL_COLUMNS)
 
 
 def ingest_workbooks_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Decode every workbook, clean its rows and replace the stored clean table.
 
-    Also writes the unreadable-file list next to it.  Returns the stored
+    Also writes the unreadable-file list next to it.  Both become readable
+    together once complete; until then, readers get the old ones.  Returns the stored
     table as read back.
     """
     out = out_dir or run_folder(spark, "workbook_panel")
     decoded = _decoded(spark, data_dir).persist()
     try:
-        rows = workbook_rows(decoded)
-        write_day_partitioned(clean_workbook_rows(rows), f"{out}/panel")
-        unreadable_files(decoded).write.mode("overwrite").parquet(f"{out}/unreadable")
+        def write(folder: str) -> None:
+            write_day_partitioned(clean_workbook_rows(decoded), f"{folder}/panel")
+            unreadable_files(decoded).write.parquet(f"{folder}/unreadable")
+
+        publish(spark, out, write)
     finally:
         decoded.unpersist()
-    return read_table(spark, f"{out}/panel", WORKBOOK_PANEL_SCHEMA).select(*WORKBOOK_PANEL_COLUMNS)
+    return read_table(spark, f"{current_folder(spark, out)}/panel", WORKBOOK_PANEL_SCHEMA).select(*WORKBOOK_PANEL_COLUMNS)
 
 
 def workbook_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headline KPI record computed straight from the workbook folder."""
-    rows = workbook_rows(_decoded(spark, data_dir))
-    panel = clean_workbook_rows(rows).select(*clean.PANEL_COLUMNS)
+    panel = clean_workbook_rows(_decoded(spark, data_dir)).select(*clean.PANEL_COLUMNS)
     return ov.overview_from_rollup(materialize(ov.panel_rollup(panel)))
 
 
 def panel_replacement_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """What would change if the workbook folder replaced the report table, before anything is stored."""
-    new = clean_workbook_rows(workbook_rows(_decoded(spark, data_dir)))
+    new = clean_workbook_rows(_decoded(spark, data_dir))
     return corrections.panel_diff(clean_panel(spark, data_dir), new)

@@ -12,8 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Only the parts of a FeatureCollection the map needs.
-FEATURES_SCHEMA = "features array<struct<properties: map<string,string>, geometry: string>>"
+# A FeatureCollection's features as JSON text, so that an odd one cannot spoil the others.
+FEATURES_SCHEMA = "features array<string>"
+# Only the parts of a feature the map needs.
+FEATURE_SCHEMA = "properties map<string,string>, geometry string"
 
 
 def read_geojson_folder(spark: SparkSession, path: str) -> DataFrame:
@@ -36,11 +38,12 @@ def parse_boundary_files(files: DataFrame) -> DataFrame:
     # As the one item of a list, a body with anything after its object is not valid JSON.
     strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
     whole = F.from_json(F.concat(F.lit("["), "body", F.lit("]")), f"array<struct<{FEATURES_SCHEMA.replace(' ', ':', 1)}>>", strict)
+    features = F.when(F.size(whole) == 1, whole[0]["features"])
     return files.select(
         "file_id",
         "path",
         "modified_at",
-        F.when(F.size(whole) == 1, whole[0]["features"]).alias("features"),
+        F.transform(features, lambda f: F.from_json(f, FEATURE_SCHEMA)).alias("features"),
     )
 
 

@@ -10,6 +10,7 @@ union of the batches; tables with keys reduce them on read.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -35,8 +36,13 @@ def write_batch(df: DataFrame, table: str, batch_id: int) -> None:
 
 def read_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """A stored Parquet table with a declared schema; empty when nothing was written yet."""
+    return missing_as_empty(spark, schema, lambda: spark.read.schema(schema).parquet(path))
+
+
+def missing_as_empty(spark: SparkSession, schema: str, read: Callable[[], DataFrame]) -> DataFrame:
+    """What ``read`` gives, or no rows when its path does not exist."""
     try:
-        return spark.read.schema(schema).parquet(path)
+        return read()
     except AnalysisException as e:
         if "PATH_NOT_FOUND" not in str(e) and "Path does not exist" not in str(e):
             raise

@@ -32,7 +32,9 @@ import re
 import sys
 import zipfile
 from collections.abc import Iterator
+from typing import IO
 from xml.etree import ElementTree as ET
+from xml.parsers import expat
 
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
@@ -205,12 +207,26 @@ def _stored_text(c: ET.Element, strings: list[str], date_styles: list[bool], dat
     return number_text(raw)
 
 
-def decode_workbook(content: bytes) -> Iterator[tuple[int, int, list[str | None]]]:
+def _sheet_rows(fh: IO[bytes]) -> Iterator[tuple[int | None, list[ET.Element]]]:
+    """Row number (null when missing or faulty) and cells of each row; rows read are let go."""
+    parent = None
+    for event, el in ET.iterparse(fh, events=("start", "end")):
+        if event == "start":
+            parent = el if el.tag == f"{_MAIN}sheetData" else parent
+        elif el.tag == f"{_MAIN}row":
+            number = el.get("r", "")
+            yield int(number) if number.isdecimal() else None, el.findall(f"{_MAIN}c")
+            (el if parent is None else parent).clear()
+
+
+def decode_workbook(content: bytes) -> Iterator[tuple[int | None, int, list[str | None]]]:
     """Yield ``(sheet_row, width, cells)`` for each data row of the first sheet.
 
-    Raises :class:`UnreadableWorkbook` when the file cannot be decoded.
-    Rows are produced while the sheet XML streams, so a large sheet is
-    never held in memory whole.
+    A sheet without data rows gives one item without a row number, for its
+    width.  Raises :class:`UnreadableWorkbook` when the file cannot be
+    decoded, and always before the first item: the sheet's XML is checked
+    to its end first.  Rows are produced while it streams a second time,
+    so a large sheet is never held in memory whole.
     """
     try:
         z = zipfile.ZipFile(io.BytesIO(content))
@@ -226,26 +242,24 @@ def decode_workbook(content: bytes) -> Iterator[tuple[int, int, list[str | None]
             raise UnreadableWorkbook("workbook lists no sheet")
         rels = _rels(z, wb_part)
         sheet_part = rels.get(first.get(f"{_REL}id", ""))
-        if sheet_part is None or _part(z, sheet_part) is None:
+        if sheet_part is None or sheet_part not in z.namelist():
             raise UnreadableWorkbook("first sheet part not found")
+        with z.open(sheet_part) as fh:
+            expat.ParserCreate().ParseFile(fh)
         folder = posixpath.dirname(wb_part)
         strings = _shared_strings(z, folder, rels)
         date_styles = _styles(z, folder, rels)
         width = None
         next_row = 1
+        empty = True
         with z.open(sheet_part) as fh:
-            for _, el in ET.iterparse(fh, events=("end",)):
-                if el.tag != f"{_MAIN}row":
-                    continue
-                r = int(el.get("r", next_row))
+            for r, cells in _sheet_rows(fh):
+                r = next_row if r is None else r
                 next_row = r + 1
-                cells = el.findall(f"{_MAIN}c")
                 if width is None and r == 1:
                     width = len(cells)
-                    el.clear()
                     continue
                 if r == 1 or not cells:
-                    el.clear()
                     continue
                 w = width or 0
                 values: list[str | None] = [None] * CELLS
@@ -256,16 +270,27 @@ def decode_workbook(content: bytes) -> Iterator[tuple[int, int, list[str | None]
                     if col < min(w, CELLS):
                         values[col] = _cell_text(c, strings, date_styles, date1904)
                     col += 1
-                el.clear()
+                empty = False
                 yield r, w, values
+        if empty:
+            yield None, width or 0, [None] * CELLS
     except UnreadableWorkbook:
         raise
-    except (zipfile.BadZipFile, ET.ParseError, EOFError, OSError, KeyError, ValueError, IndexError) as e:
+    except (zipfile.BadZipFile, ET.ParseError, expat.ExpatError, EOFError, OSError, KeyError, ValueError, IndexError) as e:
         raise UnreadableWorkbook(f"{type(e).__name__}: {e}") from e
     except Exception as e:  # zlib and other codec errors surface with their own types
         raise UnreadableWorkbook(f"{type(e).__name__}: {e}") from e
 
 
+def _rows_or_error(content: bytes) -> Iterator[tuple[int | None, int | None, list[str | None], str | None]]:
+    """The rows of a workbook, or one item with the reason why it has none."""
+    try:
+        for r, w, values in decode_workbook(content):
+            yield r, w, values, None
+    except UnreadableWorkbook as e:
+        yield None, None, [None] * CELLS, str(e) or "unreadable"
+
+
 def _decode_batches(batches):
     import pyarrow as pa
 
@@ -283,21 +308,12 @@ def _decode_batches(batches):
         contents = batch.column("content")
         for i in range(batch.num_rows):
             content = contents[i].as_py()
-            rows = []
-            try:
-                rows = list(decode_workbook(content or b""))
-                error = None
-            except UnreadableWorkbook as e:
-                error = str(e) or "unreadable"
-            if error is not None:
-                for j, v in enumerate([ids[i], paths[i], None, None] + [None] * CELLS + [error]):
-                    cols[j].append(v)
-            for r, w, values in rows:
-                for j, v in enumerate([ids[i], paths[i], r, w] + values + [None]):
+            for r, w, values, error in _rows_or_error(content or b""):
+                for j, v in enumerate([ids[i], paths[i], r, w] + values + [error]):
                     cols[j].append(v)
-            if len(cols[0]) >= 8192:
-                yield flush(cols)
-                cols = [[] for _ in names]
+                if len(cols[0]) >= 8192:
+                    yield flush(cols)
+                    cols = [[] for _ in names]
     if cols[0]:
         yield flush(cols)
 
@@ -317,8 +333,9 @@ def read_workbook_folder(spark: SparkSession, path: str) -> DataFrame:
 def decode_workbooks(files: DataFrame, partitions: int | None = None) -> DataFrame:
     """Decode every workbook of a binary file table, one task per group of files.
 
-    The result has one row per data row (``error`` null) and one row per
-    unreadable file (``error`` set, no cells).  ``partitions`` spreads
+    The result has one row per data row, one without ``sheet_row`` per file
+    that has no data rows, and one per unreadable file (``error`` set, no
+    cells).  ``partitions`` spreads
     the files over that many tasks first, for tables stored in a few
     large files.
     """
@@ -332,7 +349,7 @@ def decode_workbooks(files: DataFrame, partitions: int | None = None) -> DataFra
 
 def workbook_rows(decoded: DataFrame) -> DataFrame:
     """Data rows of readable workbooks: ``path, sheet_row, width, c0..c11``."""
-    return decoded.where(F.col("error").isNull()).select(*ROW_COLUMNS)
+    return decoded.where(F.col("sheet_row").isNotNull()).select(*ROW_COLUMNS)
 
 
 def unreadable_files(decoded: DataFrame) -> DataFrame:

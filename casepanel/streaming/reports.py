@@ -9,14 +9,16 @@ stop or a crash the restarted query replays the unfinished batch with
 the same rows and overwrites its partial output: no row is lost or
 counted twice.
 
-The dashboard figures keep their state as a roll-up by (report_date,
-district, risk_level) of counts, sums and maxima.  Each batch writes the
-roll-up of its own rows; reading merges them (sums add, maxima take the
-maximum), which is exact whatever the batch boundaries.  Late rows of
-any age simply add to their own day's keys, so no watermark is needed
-and no day is ever closed; the state is bounded by calendar x districts x
-labels, not by rows.  Every figure is derived from the same merged
-roll-up, so all of them describe the same arrived rows.
+The dashboard figures keep their state as a roll-up of counts, sums and
+maxima in two parts: one row for each day, and on the latest day one for
+each district and risk level.  Each batch writes the roll-up of its own
+rows; reading merges them (sums add, maxima take the maximum), which is
+exact whatever the batch boundaries: a day that is not the latest of its
+batch can never be the latest of all.  Late rows of any age simply add to
+their own day, so no watermark is needed and no day is ever closed; the
+state grows with days plus districts, not with their product or with
+rows.  Every figure is derived from the same merged roll-up, so all of
+them describe the same arrived rows.
 """
 
 from __future__ import annotations
@@ -27,10 +29,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from casepanel.operators import clean, corrections
 from casepanel.operators import overview as ov
+from casepanel.session import materialize
 from casepanel.sources.reports import LINEAGE, REPORT_SCHEMA, bind_columns
 from casepanel.plans.workbooks import clean_workbook_rows
 from casepanel.sources.tables import compact, read_batches, read_merged, write_batch
-from casepanel.sources.workbooks import decode_workbooks, unreadable_files, workbook_rows
+from casepanel.sources.workbooks import decode_workbooks, unreadable_files
 
 ROLLUP_SCHEMA = (
     "report_date DATE, district STRING, risk_level STRING, rows BIGINT, daily_new BIGINT, "
@@ -117,6 +120,12 @@ def merge_rollups(parts: DataFrame) -> DataFrame:
     )
 
 
+def merge_headlines(parts: DataFrame) -> DataFrame:
+    """Merge roll-up rows, keeping districts and risk levels apart on the latest day only."""
+    latest = F.col("report_date") == parts.agg(F.max("report_date")).scalar()
+    return merge_rollups(parts.withColumns({c: F.when(latest, F.col(c)) for c in ("district", "risk_level")}))
+
+
 def start_rollup(
     stream: DataFrame, store: str, checkpoint: str, compact_every: int = COMPACT_EVERY, trigger: dict | None = None
 ) -> StreamingQuery:
@@ -124,16 +133,20 @@ def start_rollup(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         panel = clean.clean_panel(bind_columns(batch, keep=LINEAGE)).select(*clean.PANEL_COLUMNS)
-        write_batch(ov.panel_rollup(panel), f"{store}/rollup", batch_id)
+        rollup = ov.panel_rollup(panel).persist()
+        try:
+            write_batch(merge_headlines(rollup), f"{store}/rollup", batch_id)
+        finally:
+            rollup.unpersist()
         if compact_every and batch_id % compact_every == compact_every - 1:
-            compact(batch.sparkSession, f"{store}/rollup", ROLLUP_SCHEMA, merge_rollups, batch_id)
+            compact(batch.sparkSession, f"{store}/rollup", ROLLUP_SCHEMA, merge_headlines, batch_id)
 
     return _run(stream, handle, checkpoint, "panel_rollup", trigger)
 
 
 def merged_rollup(spark: SparkSession, store: str) -> DataFrame:
-    """The roll-up of every arrived row: batch roll-ups merged per key."""
-    return read_merged(spark, f"{store}/rollup", ROLLUP_SCHEMA, merge_rollups)
+    """The roll-up of every arrived row, merged once for all figures that are read from it."""
+    return materialize(read_merged(spark, f"{store}/rollup", ROLLUP_SCHEMA, merge_headlines), "stream_rollup")
 
 
 # Stateful variant: Spark keeps the roll-up in its state store (in the checkpoint) and each
@@ -247,7 +260,7 @@ def start_workbook_ingest(
     def handle(batch: DataFrame, batch_id: int) -> None:
         decoded = decode_workbooks(batch).persist()
         try:
-            write_batch(clean_workbook_rows(workbook_rows(decoded)), f"{store}/rows", batch_id)
+            write_batch(clean_workbook_rows(decoded), f"{store}/rows", batch_id)
             write_batch(unreadable_files(decoded), f"{store}/unreadable", batch_id)
         finally:
             decoded.unpersist()

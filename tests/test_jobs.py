@@ -9,7 +9,8 @@ from helpers import DIRTY, as_tuples, plan_text
 from casepanel.operators import clean, payloads
 from casepanel.plans import jobs
 from casepanel.sources.reports import LINEAGE, REPORT_SCHEMA, bind_columns
-from casepanel.sources.tables import read_table, write_day_partitioned
+from casepanel.sources.tables import write_day_partitioned
+from casepanel.sources.versions import current_folder
 
 
 def raw_reports(spark, files: dict[str, list[tuple]]):
@@ -26,7 +27,7 @@ def test_ingest_counts_and_rerun(spark, scratch):
     assert m1 == {"rows_read": 8, "rows_written": 6, "rows_quarantined": 2}
     m2 = jobs.ingest_reports(spark, raw, scratch)
     assert m2 == m1
-    stored = read_table(spark, f"{scratch}/panel", jobs.PANEL_SCHEMA)
+    stored = jobs.stored_panel(spark, scratch)
     assert stored.count() == 6
     # Reading one day touches only that day's folder.
     plan = plan_text(stored.where("report_date = DATE'2022-03-30'"))
@@ -94,7 +95,7 @@ def test_day_folders_hold_few_files(spark, scratch):
 
     raw = raw_reports(spark, {"f1.xlsx": DIRTY, "f2.xlsx": DIRTY})
     jobs.ingest_reports(spark, raw, scratch)
-    days = glob.glob(os.path.join(scratch, "panel", "report_date=*"))
+    days = glob.glob(os.path.join(current_folder(spark, scratch), "panel", "report_date=*"))
     assert len(days) == 2
     for day in days:
         assert 1 <= len(glob.glob(os.path.join(day, "*.parquet"))) <= 2
@@ -106,7 +107,7 @@ def test_quality_report_and_quarantine(spark, scratch):
     # rows_read, dropped_bad_date, null_district, filled_new, filled_cumulative, filled_active, negative_new, blank_risk
     assert report == {"f1.xlsx": (4, 2, 0, 0, 0, 0, 0, 0), "f2.xlsx": (4, 0, 1, 1, 1, 1, 1, 1)}
     jobs.ingest_reports(spark, raw, scratch)
-    quarantined = sorted((tuple(r) for r in read_table(spark, f"{scratch}/quarantine", REPORT_SCHEMA).collect()), key=repr)
+    quarantined = sorted((tuple(r) for r in jobs.waiting_rows(spark, scratch).collect()), key=repr)
     assert quarantined == sorted((tuple(r) for r in clean.rejected_rows(raw).collect()), key=repr)
     assert sorted(r[1] for r in quarantined) == ["North", "South"]
 

@@ -14,7 +14,7 @@ from casepanel.operators import overview as ov
 from casepanel.plans import jobs
 from casepanel.plans.corrections import UPSERT_SCHEMA
 from casepanel.sources.reports import LINEAGE, bind_columns
-from casepanel.sources.tables import read_table
+from casepanel.sources.versions import current_folder
 
 SMALLEST, GREATEST = -(2**63), 2**63 - 1
 
@@ -156,7 +156,7 @@ def test_replay_moves_rows_once(spark, scratch):
     assert jobs.replayed_panel(spark, scratch).where("replayed").count() == 0
     # A replay that stopped before its commit shows nothing...
     left = spark.createDataFrame([(day(1), "Left", 1, 1, 1, "low")], jobs.PANEL_SCHEMA)
-    left.write.parquet(f"{scratch}/quarantine/_replays/panel/run_id=0")
+    left.write.parquet(f"{current_folder(spark, scratch)}/quarantine/_replays/panel/run_id=0")
     assert jobs.replayed_panel(spark, scratch).count() == 6
     # ...and is redone; later replays find nothing more.
     assert [jobs.replay_quarantined(spark, scratch) for _ in range(3)] == [2, 0, 0]
@@ -180,6 +180,6 @@ def test_custom_layout(spark, scratch):
     positions = {"report_date": 3, "district": 2, "daily_new": 0, "cumulative": 1}
     counts = jobs.ingest_reports(spark, raw, scratch, positions, ["d/M/yyyy", "yyyy-M-d"])
     assert counts == {"rows_read": 3, "rows_written": 2, "rows_quarantined": 1}
-    stored = read_table(spark, f"{scratch}/panel", jobs.PANEL_SCHEMA).select(*clean.PANEL_COLUMNS)
+    stored = jobs.stored_panel(spark, scratch)
     assert sorted(as_tuples(stored)) == [(day(30), "South", 1, 2, 0, ""), (day(31), "North", 7, 0, 0, "")]
-    assert as_tuples(spark.read.parquet(f"{scratch}/quarantine")) == [("5", "5", "West", "3/31/2022")]
+    assert as_tuples(spark.read.parquet(f"{current_folder(spark, scratch)}/quarantine")) == [("5", "5", "West", "3/31/2022")]

@@ -46,12 +46,11 @@ def test_latest_day_prunes_stored_partitions(spark, scratch):
     from casepanel.operators import snapshot
     from casepanel.plans import jobs
     from casepanel.sources.reports import REPORT_SCHEMA
-    from casepanel.sources.tables import read_table
 
     rows = [(a, b, str(c), str(d), str(e), None, None, None, None, None, None, f, "f1", i, None)
             for i, (a, b, c, d, e, f) in enumerate(MONTH_EDGE)]
     jobs.ingest_reports(spark, spark.createDataFrame(rows, REPORT_SCHEMA), scratch)
-    stored = read_table(spark, f"{scratch}/panel", jobs.PANEL_SCHEMA)
+    stored = jobs.stored_panel(spark, scratch)
     snap = snapshot.latest_snapshot(stored)
     assert snap.count() == 3
     text = plan_text(snap)
