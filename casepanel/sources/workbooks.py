@@ -219,11 +219,15 @@ def _sheet_rows(fh: IO[bytes]) -> Iterator[tuple[int | None, list[ET.Element]]]:
             (el if parent is None else parent).clear()
 
 
-def decode_workbook(content: bytes) -> Iterator[tuple[int | None, int, list[str | None]]]:
-    """Yield ``(sheet_row, width, cells)`` for each data row of the first sheet.
+def decode_workbook(content: bytes) -> Iterator[tuple[int, int, list[str | None]]]:
+    """Yield ``(sheet_row, width, cells)`` for each data row of the first sheet; see :func:`decode_sheet`."""
+    return (item for item in decode_sheet(content) if item[0] is not None)
 
-    A sheet without data rows gives one item without a row number, for its
-    width.  Raises :class:`UnreadableWorkbook` when the file cannot be
+
+def decode_sheet(content: bytes) -> Iterator[tuple[int | None, int, list[str | None]]]:
+    """The data rows of the first sheet, or one item without a row number when there are none, for its width.
+
+    Raises :class:`UnreadableWorkbook` when the file cannot be
     decoded, and always before the first item: the sheet's XML is checked
     to its end first.  Rows are produced while it streams a second time,
     so a large sheet is never held in memory whole.
@@ -285,7 +289,7 @@ def decode_workbook(content: bytes) -> Iterator[tuple[int | None, int, list[str
 def _rows_or_error(content: bytes) -> Iterator[tuple[int | None, int | None, list[str | None], str | None]]:
     """The rows of a workbook, or one item with the reason why it has none."""
     try:
-        for r, w, values in decode_workbook(content):
+        for r, w, values in decode_sheet(content):
             yield r, w, values, None
     except UnreadableWorkbook as e:
         yield None, None, [None] * CELLS, str(e) or "unreadable"
