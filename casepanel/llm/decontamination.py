@@ -8,11 +8,13 @@
 4. Close windows are checked in full: the longest common subsequence of words between the benchmark
    text and the document around the window must cover 80 % of the text, or 60 % if the text's last
    words, where an answer stands, occur there in order.
+5. Texts copied word for word are found at any length by the hash of their first words, then of all.
 
 The benchmark is a stated set of queries: each task holds all of it and reads its documents once.
 
 Defined results: null or empty texts match nothing, on either side.  Benchmark texts under
-``LEAST_WORDS`` words are too short to tell and match nothing.  Repeated rows give repeated findings.
+``LEAST_WORDS`` words match only word for word, and those under ``VERBATIM_WORDS`` match nothing, as
+one or two words stand in any text.  Repeated rows give repeated findings.
 """
 
 from __future__ import annotations
@@ -25,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casepanel.llm.arrays import TextBlock, text_blocks
+from casepanel.llm.arrays import SpanHashes, TextBlock, text_blocks
 from casepanel.llm.tables import table
 
 TERM_BITS = 12
@@ -38,6 +40,7 @@ DIMENSIONS = 96
 LEAST_COSINE = 0.58
 LEAST_SHARED_WORDS = 8  # of a piece's 16, before the full check
 LEAST_WORDS = 8
+VERBATIM_WORDS = 3
 CERTAIN, LIKELY = 0.8, 0.6
 ANSWER_WORDS = 3
 
@@ -135,6 +138,9 @@ class Queries(NamedTuple):
     item: np.ndarray  # of each piece
     terms: np.ndarray
     vectors: np.ndarray
+    opening: np.ndarray  # hash of each text's first words, ascending
+    whole: np.ndarray  # hash of all its words
+    opened_by: np.ndarray  # the text
 
 
 def benchmark_queries(ids: list, texts: pa.Array, directions: Directions) -> Queries:
@@ -154,7 +160,29 @@ def benchmark_queries(ids: list, texts: pa.Array, directions: Directions) -> Que
                 item.append(block.first + i)
                 pieces.append(piece)
     terms = np.array(pieces, np.int32).reshape(-1, PASSAGE_WORDS)
-    return Queries(ids, words, np.array(item, np.int64), terms, _unit(_place(terms, directions.places)))
+    long = [i for i, own in enumerate(words) if len(own) >= VERBATIM_WORDS]
+    opening, whole = (
+        np.array([SpanHashes(words[i]).of(np.array([0]), np.array([n or len(words[i])]))[0] for i in long], np.uint64)
+        for n in (VERBATIM_WORDS, None)
+    )
+    order = np.argsort(opening)
+    by_opening = opening[order], whole[order], np.array(long, np.int64)[order]
+    return Queries(ids, words, np.array(item, np.int64), terms, _unit(_place(terms, directions.places)), *by_opening)
+
+
+def _copies(block: TextBlock, words: np.ndarray, queries: Queries) -> Iterator[tuple[int, int]]:
+    """Text and benchmark text of every passage that repeats the latter word for word."""
+    first, hashes = block.windows(words, VERBATIM_WORDS)
+    low, high = (np.searchsorted(queries.opening, hashes, side) for side in ("left", "right"))
+    found = np.flatnonzero(high > low)
+    n = (high - low)[found]
+    query = np.repeat(low[found] - (np.cumsum(n) - n), n) + np.arange(n.sum())
+    first, item = np.repeat(first[found], n), queries.opened_by[query]
+    end = first + np.array([len(own) for own in queries.words], np.int64)[item]
+    inside = np.flatnonzero(end <= block.bounds[1:][block.owner[first]])
+    first, end, item, query = first[inside], end[inside], item[inside], query[inside]
+    same = SpanHashes(words).of(first, end) == queries.whole[query]
+    return zip(block.owner[first[same]].tolist(), item[same].tolist(), strict=True)
 
 
 def common_words(item: np.ndarray, text: np.ndarray) -> int:
@@ -181,7 +209,7 @@ def _matches(block: TextBlock, queries: Queries, places: np.ndarray) -> Iterator
     for k in range(1, WINDOW_STEPS):
         windows[:-k] += steps[k:] * (owner[k:] == owner[:-k])[:, None]
     windows = _unit(windows)
-    best: dict[tuple[int, int], tuple[float, float]] = {}
+    best = {pair: (1.0, 1.0) for pair in _copies(block, words, queries)}
     seen: set[tuple[int, int]] = set()
     for first in range(0, len(queries.item), 1024):
         for part in range(0, len(windows), 4096):
@@ -229,7 +257,7 @@ def contaminated_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
             found = [
                 (block.first + text, item, cosine, part)
                 for block in text_blocks(batch["text"], lower=True)
-                if len(block.starts) and len(queries.item)
+                if len(block.starts) and len(queries.words)
                 for text, item, cosine, part in _matches(block, queries, places)
             ]
             text, item, cosine, part = zip(*found, strict=True) if found else ((), (), (), ())
