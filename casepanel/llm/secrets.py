@@ -22,12 +22,19 @@ from casepanel.llm.tables import hashed_sample
 from casepanel.session import materialize
 
 KEY_NAMES = r"pass(?:word|wd|phrase)?|pwd|secret|token|api[_-]?key|access[_-]?key|private[_-]?key|auth"
-ASSIGNED = rf"(?i:{KEY_NAMES})[\"']?\s{{0,3}}[:=]\s{{0,3}}[\"']?[^\s\"']{{6,}}+"
-FORMATS = r"AKIA[0-9A-Z]{16}|gh[pousr]_[A-Za-z0-9]{36}|xox[abprs]-[A-Za-z0-9-]{10,}+|-----BEGIN [A-Z ]{0,30}PRIVATE KEY-----"
-RANDOM = r"(?=[A-Za-z+/_-]{0,40}+[0-9])[A-Za-z0-9+/_-]{32,}+"
+#: A private key from header to footer, or its header alone where the footer is missing.  The key itself has
+#: no hyphens; its header lines have some.
+PRIVATE_KEY = (
+    r"-----BEGIN [A-Z ]{0,30}PRIVATE KEY-----"
+    r"(?:[^-]*+(?:-{1,4}+[^-]++){0,64}+-----END [A-Z ]{0,30}PRIVATE KEY-----)?+"
+)
+ASSIGNED = rf"(?i:{KEY_NAMES})[\"']?\s{{0,3}}[:=]\s{{0,3}}[\"']?(?:{PRIVATE_KEY}|[^\s\"']{{6,}}+)"
+FORMATS = rf"AKIA[0-9A-Z]{{16}}|gh[pousr]_[A-Za-z0-9]{{36}}|xox[abprs]-[A-Za-z0-9-]{{10,}}+|{PRIVATE_KEY}"
+#: 32 or more characters with a digit anywhere; starting only where the string does keeps the search linear.
+RANDOM = r"(?<![+/_-])(?=[A-Za-z+/_-]*+[0-9])[A-Za-z0-9+/_-]{32,}+"
 CANDIDATE = rf"(?<![A-Za-z0-9])(?:{ASSIGNED}|{FORMATS}|{RANDOM})"
 #: Every text with a candidate has one of these; others skip the long pattern.
-HINT = r"[0-9:=]|xox|-----BEGIN"
+HINT = r"[0-9:=]|AKIA|gh[pousr]_|xox|-----BEGIN"
 NEAR = 40  # characters on either side that count as neighbours
 TRAINING_ROWS = 20_000
 FEATURES = ["length", "transitions", "variety", "digits", "dictionary", "trial_path", "names_key", "names_trial"]
