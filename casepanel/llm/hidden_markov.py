@@ -16,6 +16,7 @@ Without training texts every word is unknown and states are alike.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -33,7 +34,7 @@ FREQUENT = 1 << 17  # words known to every task, at most
 OWN_CLASS = 1 << 11  # words with a class of their own, at most
 ENDINGS = 256  # classes of the other words
 END = np.uint64(1)  # stands for the end of a text among word hashes
-GROUP_TOKENS = 400_000
+GROUP_TOKENS = 800_000
 SMOOTH = 0.1
 
 
@@ -130,39 +131,58 @@ def _groups(bounds: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield rows, sizes[rows]
 
 
-def _forward(classes: np.ndarray, first: np.ndarray, sizes: np.ndarray, model: Model, keep: bool) -> tuple[np.ndarray, list]:
-    """Scaled forward recursion over texts of falling size: natural log likelihoods, and the steps."""
-    total, steps = np.zeros(len(first)), []
+class Steps(NamedTuple):
+    """Tokens of texts of falling size, step by step: the first token of every text, then the second."""
+
+    tokens: np.ndarray  # where each token stands among those of the batch
+    texts: np.ndarray  # the text of each token
+    bounds: list[int]  # step t is bounds[t]:bounds[t + 1]
+
+
+def _steps(first: np.ndarray, sizes: np.ndarray) -> Steps:
     live = np.searchsorted(-sizes, -np.arange(1, sizes[0] + 1), "right")
-    state = np.broadcast_to(model.start, (len(first), len(model.start)))
-    for t, n in enumerate(live.tolist()):
-        state = (state[:n] @ model.move if t else state[:n]) * model.emit[classes[first[:n] + t]]
-        scale = state.sum(1)
-        state = state / scale[:, None]
-        total[:n] += np.log(scale)
-        if keep:
-            steps.append((state, scale))
-    return total, steps
+    bounds = np.concatenate([[0], np.cumsum(live)])
+    step = np.repeat(np.arange(len(live)), live)
+    texts = np.arange(bounds[-1]) - bounds[step]
+    return Steps(first[texts] + step, texts, bounds.tolist())
+
+
+def _forward(emitted: np.ndarray, steps: Steps, model: Model) -> tuple[np.ndarray, np.ndarray]:
+    """Scaled forward recursion: each token's state shares [state, token], and its scale."""
+    states, scales = np.empty_like(emitted), np.empty(emitted.shape[1])
+    state, move = model.start[:, None], model.move.T.copy()
+    for at, end in pairwise(steps.bounds):
+        state = (move @ state[:, : end - at] if at else state) * emitted[:, at:end]
+        scale = np.add.reduce(state, 0, out=scales[at:end])
+        state = np.divide(state, scale, out=states[:, at:end])
+    return states, scales
+
+
+def log_likelihoods(classes: np.ndarray, first: np.ndarray, sizes: np.ndarray, model: Model) -> np.ndarray:
+    """Natural log likelihood of texts of falling size."""
+    steps = _steps(first, sizes)
+    _, scales = _forward(model.emit.T.take(classes[steps.tokens], 1), steps, model)
+    return np.bincount(steps.texts, np.log(scales), len(first))
 
 
 def _expected(classes: np.ndarray, first: np.ndarray, sizes: np.ndarray, model: Model) -> tuple[np.ndarray, ...]:
     """Expected starts, moves and emissions of a group of texts (forward and backward)."""
-    _, steps = _forward(classes, first, sizes, model, keep=True)
-    move, seen, weights = np.zeros_like(model.move), [], []
-    back = np.ones((0, len(model.start)))
-    for t in range(len(steps) - 1, -1, -1):
-        state, scale = steps[t]
-        if t + 1 < len(steps):
-            n = len(steps[t + 1][0])
-            later = model.emit[classes[first[:n] + t + 1]] * back / steps[t + 1][1][:, None]
-            move += state[:n].T @ later
-            back = later @ model.move.T
-        back = np.concatenate([back, np.ones((len(state) - len(back), len(model.start)))])
-        seen.append(classes[first[: len(state)] + t])
-        weights.append(state * back)
-    seen, weights = np.concatenate(seen), np.concatenate(weights)
-    emit = np.stack([np.bincount(seen, w, len(model.emit)) for w in weights.T], 1)
-    return weights[-len(first) :].sum(0), move * model.move, emit
+    steps = _steps(first, sizes)
+    seen = classes[steps.tokens]
+    emitted = model.emit.T.take(seen, 1)
+    states, scales = _forward(emitted, steps, model)
+    emitted /= scales
+    moves = np.zeros_like(model.move)
+    later = emitted[:, :0]  # of the next step: emission times all that follows
+    for t in range(len(steps.bounds) - 2, -1, -1):
+        at, end = steps.bounds[t : t + 2]
+        go_on = states[:, at : at + later.shape[1]]  # texts that end at this step keep their shares
+        follows = model.move @ later
+        moves += go_on @ later.T
+        go_on *= follows
+        later = emitted[:, at:end]
+        later[:, : follows.shape[1]] *= follows
+    return states[:, : len(first)].sum(1), moves * model.move, np.stack([np.bincount(seen, w, len(model.emit)) for w in states], 1)
 
 
 def _sequences(texts: pa.Array, words: Vocabulary) -> tuple[np.ndarray, ...]:
@@ -176,23 +196,38 @@ def _sequences(texts: pa.Array, words: Vocabulary) -> tuple[np.ndarray, ...]:
     return *(np.concatenate(c) for c in columns), np.concatenate(ends)
 
 
+def class_sequences(texts: DataFrame, words: Vocabulary) -> DataFrame:
+    """``(classes)``: the class numbers of each text's tokens, two bytes each."""
+    shared = texts.sparkSession.sparkContext.broadcast(words)
+
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, _, classes, bounds = _sequences(batch["text"], shared.value)
+            rows = [part.tobytes() for part in np.split(classes.astype(np.uint16), bounds[1:-1])] if len(bounds) > 1 else []
+            yield pa.RecordBatch.from_arrays([pa.array(rows, pa.binary())], ["classes"])
+
+    return texts.select("text").mapInArrow(number, "classes BINARY")
+
+
 def train(texts: DataFrame, words: Vocabulary, turns: int = TURNS) -> Model:
     """Baum-Welch over all ``texts`` in every turn."""
     model = first_model(words)
     n_classes = len(words.class_tokens)
-    shared = texts.sparkSession.sparkContext.broadcast(words)
+    sequences = materialize(class_sequences(texts, words))  # every turn reads these
     for _ in range(turns):
 
         def expect(batches: Iterator[pa.RecordBatch], model: Model = model) -> Iterator[pa.RecordBatch]:
             sums = np.zeros((1 + STATES + n_classes, STATES))
             for batch in batches:
-                _, _, classes, bounds = _sequences(batch["text"], shared.value)
-                for rows, sizes in _groups(bounds) if len(bounds) > 1 else ():
-                    sums += np.vstack(_expected(classes, bounds[rows], sizes, model))
+                rows = batch["classes"].to_pylist()
+                classes = np.frombuffer(b"".join(rows), np.uint16)
+                bounds = np.cumsum([0, *map(len, rows)]) // 2
+                for group, sizes in _groups(bounds) if rows else ():
+                    sums += np.vstack(_expected(classes, bounds[group], sizes, model))
             some = np.flatnonzero(sums.ravel())
             yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(sums.ravel()[some])], ["cell", "n"])
 
-        found = texts.select("text").mapInArrow(expect, "cell BIGINT, n DOUBLE")
+        found = sequences.mapInArrow(expect, "cell BIGINT, n DOUBLE")
         found = found.groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
         sums = np.zeros((1 + STATES + n_classes) * STATES)
         sums[found["cell"].to_numpy()] = found["n"].to_numpy()
@@ -212,7 +247,7 @@ def score_texts(docs: DataFrame, counts: DataFrame, words: Vocabulary, model: Mo
             hashes, counts, classes, bounds = _sequences(batch["text"], words)
             chain = np.zeros(batch.num_rows)
             for rows, sizes in _groups(bounds) if batch.num_rows else ():
-                chain[rows] = _forward(classes, bounds[rows], sizes, model, keep=False)[0] / np.log(10)
+                chain[rows] = log_likelihoods(classes, bounds[rows], sizes, model) / np.log(10)
             frequent = counts >= 0
             sums = [np.where(frequent, np.log10(np.maximum(counts, 0) + SMOOTH), 0), frequent, spread[classes]]
             sums = [np.add.reduceat(s.astype(float), bounds[:-1]) if batch.num_rows else np.zeros(0) for s in sums]
