@@ -25,3 +25,23 @@ def test_copies_of_any_length_are_found(spark):
     }
     assert found >= plain and {item for _, item in found} == set(range(204)) - {200, 201}
     assert not {(i, item) for i, item in found - plain if len(asked[item]) < decontamination.LEAST_WORDS}
+
+
+def test_reworded_texts_are_found_in_every_part_of_the_benchmark(spark, monkeypatch):
+    rng = random.Random(9)
+    words = ["".join(rng.choices("abcdefghij", k=rng.randint(3, 7))) for _ in range(3000)]
+    asked = [rng.choices(words, k=12 + i % 30) for i in range(200)]
+    rows = []
+    for i, text in enumerate(asked):
+        own = list(text)
+        for at in rng.sample(range(len(own) - decontamination.ANSWER_WORDS), len(own) * 3 // 10):
+            own[at] = rng.choice(words)
+        rows.append((i, " ".join(rng.choices(words, k=rng.randint(0, 80)) + own + rng.choices(words, k=60))))
+    clean = [(1000 + i, " ".join(rng.choices(words, k=150))) for i in range(100)]
+    docs = spark.createDataFrame(rows + clean, "doc_id BIGINT, text STRING")
+    benchmark = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(asked)] + [(900, None)], "item_id BIGINT, text STRING")
+    found = {(r.doc_id, r.item_id) for r in decontamination.contaminated_passages(docs, benchmark).collect()}
+    assert len(found) >= 190 and all(doc == item for doc, item in found)
+    monkeypatch.setattr(decontamination, "PART_BYTES", 8_000)
+    parted = decontamination.contaminated_passages(docs, benchmark.unionAll(benchmark)).collect()
+    assert sorted((r.doc_id, r.item_id) for r in parted) == sorted(found)
