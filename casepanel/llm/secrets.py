@@ -22,11 +22,13 @@ from casepanel.llm.tables import hashed_sample
 from casepanel.session import materialize
 
 KEY_NAMES = r"pass(?:word|wd|phrase)?|pwd|secret|token|api[_-]?key|access[_-]?key|private[_-]?key|auth"
-#: A private key from header to footer, or its header alone where the footer is missing.  The key itself has
-#: no hyphens; its header lines have some.
+#: A private key from header to footer.  The key itself has no hyphens; its header lines have some.  Where the
+#: footer is missing, it is the header, the long lines after it and the shorter line that ends them.
 PRIVATE_KEY = (
     r"-----BEGIN [A-Z ]{0,30}PRIVATE KEY-----"
-    r"(?:[^-]*+(?:-{1,4}+[^-]++){0,64}+-----END [A-Z ]{0,30}PRIVATE KEY-----)?+"
+    r"(?:[^-]*+(?:-{1,4}+[^-]++){0,64}+-----END [A-Z ]{0,30}PRIVATE KEY-----"
+    r"|(?:\s++[A-Z][A-Za-z-]{2,20}+: [^\r\n]*+)*+(?:(?:\\[rn]|\s)++[A-Za-z0-9+/=]{40,}+)++"
+    r"(?:(?:\\[rn]|[\r\n])++[A-Za-z0-9+/]++={0,2}+(?=[ \t]*+(?:[\r\n\\\"']|\z)))?+)?+"
 )
 ASSIGNED = rf"(?i:{KEY_NAMES})[\"']?\s{{0,3}}[:=]\s{{0,3}}[\"']?(?:{PRIVATE_KEY}|[^\s\"']{{6,}}+)"
 FORMATS = rf"AKIA[0-9A-Z]{{16}}|gh[pousr]_[A-Za-z0-9]{{36}}|xox[abprs]-[A-Za-z0-9-]{{10,}}+|{PRIVATE_KEY}"
