@@ -8,9 +8,9 @@
 4. A pair links if the weighted Jaccard similarity of the two whole texts is 0.8 or more.
 5. Classes are the connected components of the links, named by their smallest id.
 6. Where a bucket still holds several classes, as with texts that share a long template, its texts
-   meet again by their rarest shingles.  Texts alike have some of them in common, and a template,
-   which is not rare, brings nobody together.  Here too each text is compared with hubs only, two for
-   each shingle, so the pairs grow with the texts and not with the square of a group.
+   meet again by their rarest shingles, each with all texts of other classes.  Texts alike have some of
+   them in common, and a template, which is not rare, brings nobody together.  No similar pair that
+   shares a bucket is left out; pairs within a class need no comparison.
 
 Defined results: null texts and texts without words are like no other and stand alone.  A null id
 has a null class.  Rows that repeat an id share its class.  Other columns are passed through.
@@ -32,8 +32,8 @@ from casepanel.llm.tables import table
 from casepanel.session import materialize
 
 SIMILARITY = 0.8
-#: Share of equal samples below which a pair is not compared in full: three standard errors under 0.8.
-LEAST_AGREEMENT = 0.65
+#: Share of equal samples below which a pair is not compared in full: five standard errors under 0.8.
+LEAST_AGREEMENT = 0.55
 COPY_PARTS = 32
 
 
@@ -97,26 +97,34 @@ def _hub_pairs(members: DataFrame) -> DataFrame:
 
 
 def _other_pairs(members: DataFrame, groups: DataFrame, docs: DataFrame, idf: np.ndarray, least: float) -> DataFrame:
-    """Pairs (id, hub) of texts in different classes that share a bucket and one of their rarest shingles."""
+    """All pairs (id, hub) of texts in different classes that share a bucket and may be similar enough."""
     known = members.where("n > 2").join(groups, "id", "left").withColumn("class_id", F.coalesce("class_id", "id"))
     mixed = known.groupBy("band", "key").agg(F.min("class_id").alias("low"), F.max("class_id").alias("high"))
-    open_ = known.join(mixed.where("low <> high"), ["band", "key"]).select("id", "class_id").distinct()
+    open_ = materialize(known.join(mixed.where("low <> high"), ["band", "key"]).select("id", "class_id").distinct())
 
     def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for owner, hashes in shingles.rarest(batch["text"], idf, least):
+            for owner, hashes, rest, total in shingles.rarest(batch["text"], idf, least):
                 own = batch.select(["id", "class_id"]).take(pa.array(owner))
-                yield pa.RecordBatch.from_arrays([*own.columns, pa.array(hashes.view(np.int64))], ["id", "class_id", "shingle"])
+                columns = [*own.columns, pa.array(hashes.view(np.int64)), pa.array(rest), pa.array(total)]
+                yield pa.RecordBatch.from_arrays(columns, ["id", "class_id", "shingle", "rest", "total"])
 
     rows = docs.select("doc_id", "text").join(open_, F.col("doc_id") == F.col("id")).select("id", "class_id", "text")
     kind = rows.schema["id"].dataType.simpleString()
-    rare = materialize(rows.mapInArrow(rarest, f"id {kind}, class_id {kind}, shingle BIGINT"))
-    # One text of each class stands for it: with the first and the last class, every text of a shingle has two hubs.
-    ends = rare.groupBy("shingle").agg(*(f(F.struct("class_id", "id")).alias(n) for f, n in ((F.min, "low"), (F.max, "high"))))
-    hubs = ends.where("low.class_id <> high.class_id").withColumn("h", F.explode(F.array("low", "high")))
-    hubs = hubs.select("shingle", F.col("h.id").alias("hub"), F.col("h.class_id").alias("hub_class"))
-    met = rare.join(hubs, "shingle").where("class_id <> hub_class")
-    return met.select(F.least("id", "hub").alias("id"), F.greatest("id", "hub").alias("hub")).distinct()
+    rare = rows.mapInArrow(rarest, f"id {kind}, class_id {kind}, shingle BIGINT, rest DOUBLE, total DOUBLE")
+    several = rare.groupBy("shingle").agg(F.min("class_id").alias("low"), F.max("class_id").alias("high")).where("low <> high")
+    rare = materialize(rare.join(several.select("shingle"), "shingle"))
+    # Similar texts share least / (1 + least) of their summed weight.  For the lighter text that is a larger
+    # part of its own weight, so only its very rarest shingles count, and a template's shingles seldom do.
+    part = least / (1 + least) - 1e-6
+    light = rare.where(F.col("rest") >= 2 * part * F.col("total"))
+    heavy = rare.select("shingle", *(F.col(c).alias(f"other_{c}") for c in ("id", "class_id", "rest", "total")))
+    met = light.join(heavy, "shingle").where(
+        (F.col("class_id") != F.col("other_class_id"))
+        & (F.col("total") <= F.col("other_total"))
+        & (F.least("rest", "other_rest") >= part * (F.col("total") + F.col("other_total")))
+    )
+    return met.select(F.least("id", "other_id").alias("id"), F.greatest("id", "other_id").alias("hub")).distinct()
 
 
 def _agreeing(pairs: DataFrame, texts: DataFrame) -> DataFrame:
@@ -135,7 +143,10 @@ def _agreeing(pairs: DataFrame, texts: DataFrame) -> DataFrame:
 
 def _linked(pairs: DataFrame, docs: DataFrame, idf: np.ndarray, least: float) -> DataFrame:
     """The pairs whose whole texts are similar enough, as links (a, b)."""
-    texts = docs.select(F.col("doc_id").alias("id"), "text")
+    pairs = materialize(pairs)
+    # Few texts are in a pair: the others are left out before texts are sent between tasks.
+    paired = pairs.select("id").union(pairs.select("hub")).distinct()
+    texts = docs.select(F.col("doc_id").alias("id"), "text").join(paired, "id", "left_semi")
     both = pairs.join(texts, "id").join(texts.select(F.col("id").alias("hub"), F.col("text").alias("other")), "hub")
 
     def similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -130,20 +130,21 @@ def similarity(left: pa.Array, right: pa.Array, idf: np.ndarray) -> np.ndarray:
     return np.array(found)
 
 
-def rarest(texts: pa.Array, idf: np.ndarray, least: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For blocks of texts, the rarest shingles of each: owner and hash.
+def rarest(texts: pa.Array, idf: np.ndarray, least: float) -> Iterator[tuple[np.ndarray, ...]]:
+    """For blocks of texts, the rarest shingles of each: owner, hash, rest and total.
 
-    Shingles are put in one order for all texts, rare ones first.  The common shingles of two texts
-    with a similarity of ``least`` make up at least that share of each, so the first of them cannot
-    stand among the last ones that weigh less.  It is thus among those given here for both.
+    Shingles are put in one order for all texts, rare ones first.  ``rest`` is the weight of a shingle and
+    all after it, ``total`` that of the whole text.  The common shingles of two texts with a similarity of
+    ``least`` make up at least that share of each, so the first of them cannot stand among the last ones
+    that weigh less.  It is thus among those given here for both, and the texts share at most the smaller rest.
     """
     for block in text_blocks(texts):
         owner, hashes, counts = shingles_of(block)
         weights = weigh(hashes, counts, idf).astype(float)
         order = np.lexsort((hashes, -idf[bucket_of(hashes)], owner))
         owner, hashes, weights = owner[order], hashes[order], weights[order]
-        total = np.bincount(owner, weights, block.n)
+        total = np.bincount(owner, weights, block.n)[owner]
         before = np.cumsum(weights) - weights
-        rest = 1 - (before - before[np.searchsorted(owner, owner)]) / total[owner] + 1e-6
-        given = rest >= least
-        yield owner[given] + block.first, hashes[given]
+        rest = total - (before - before[np.searchsorted(owner, owner)])
+        given = rest >= (least - 1e-6) * total
+        yield owner[given] + block.first, hashes[given], rest[given], total[given]
