@@ -197,16 +197,15 @@ def stateful_rollup(spark: SparkSession, store: str) -> DataFrame:
 
 
 def start_clean_sink(stream: DataFrame, store: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Append each arriving row, cleaned, to ``store/panel``; invalid dates go to ``store/quarantine``."""
+    """Append each arriving row, cleaned, to ``store/panel``; invalid dates go to ``store/quarantine``.
+
+    Both writes read the batch's files: compressed, these are far smaller than the rows kept in memory.
+    """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            rows = clean.clean_panel(bind_columns(batch, keep=LINEAGE), keep=["source_file", "sheet_row"])
-            write_batch(rows.select(*SINK_COLUMNS), f"{store}/panel", batch_id)
-            write_batch(clean.rejected_rows(batch), f"{store}/quarantine", batch_id)
-        finally:
-            batch.unpersist()
+        rows = clean.clean_panel(bind_columns(batch, keep=LINEAGE), keep=["source_file", "sheet_row"])
+        write_batch(rows.select(*SINK_COLUMNS), f"{store}/panel", batch_id)
+        write_batch(clean.rejected_rows(batch), f"{store}/quarantine", batch_id)
 
     return _run(stream, handle, checkpoint, "clean_panel_sink", trigger)
 

@@ -52,6 +52,17 @@ def test_replayed_batch_is_not_counted_twice(spark, scratch):
     assert sr.sink_quarantine(spark, store).count() == 2
 
 
+def test_clean_sink_keeps_no_batch_in_memory(spark, scratch, monkeypatch):
+    landing, store, ckpt = f"{scratch}/landing", f"{scratch}/store", f"{scratch}/ckpt"
+    batch = raw_rows(spark, DIRTY, "a")
+    batch.write.parquet(landing)
+    kept = []
+    monkeypatch.setattr(type(batch), "persist", lambda df, *level: kept.append(df) or df)
+    sr.run_to_end(sr.start_clean_sink(sr.report_stream(spark, landing), store, ckpt))
+    assert not kept
+    assert sr.sink_panel(spark, store).count() + sr.sink_quarantine(spark, store).count() == len(DIRTY)
+
+
 def test_sheet_helper_is_consistent(spark):
     assert sheet(spark, MONTH_EDGE).count() == 9
 
