@@ -7,10 +7,10 @@
    middle of its group.  A bucket of n texts thus gives n - 1 pairs, never n squared.
 4. A pair links if the weighted Jaccard similarity of the two whole texts is 0.8 or more.
 5. Classes are the connected components of the links, named by their smallest id.
-6. Where a bucket still holds several classes, as with texts that share a long template, its texts
-   meet again by their rarest shingles, each with all texts of other classes.  Texts alike have some of
-   them in common, and a template, which is not rare, brings nobody together.  No similar pair that
-   shares a bucket is left out; pairs within a class need no comparison.
+6. Where a bucket still holds several classes, as with texts that share a long template, each text is
+   described by its changes against the hub.  Two texts can only be alike without both being alike to the
+   hub if they share a good part of these changes, so texts meet again by their rarest ones.  No similar
+   pair that shares a bucket is left out; pairs within a class need no comparison.
 
 Defined results: null texts and texts without words are like no other and stand alone.  A null id
 has a null class.  Rows that repeat an id share its class.  Other columns are passed through.
@@ -32,9 +32,9 @@ from casepanel.llm.tables import table
 from casepanel.session import materialize
 
 SIMILARITY = 0.8
-#: Share of equal samples below which a pair is not compared in full: five standard errors under 0.8.
-LEAST_AGREEMENT = 0.55
 COPY_PARTS = 32
+#: Bits of the filter for ids: 4 MB for any corpus.  Ids that share a bit only cost a needless row in a join.
+FILTER_BITS = 1 << 25
 
 
 def inverse_document_frequencies(docs: DataFrame) -> np.ndarray:
@@ -59,7 +59,7 @@ def inverse_document_frequencies(docs: DataFrame) -> np.ndarray:
 
 
 def _sketch(docs: DataFrame, idf: np.ndarray) -> DataFrame:
-    """Id, digest, band hashes and samples (two bytes each) of every text with words."""
+    """Id, digest and band hashes of every text with words."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -69,17 +69,15 @@ def _sketch(docs: DataFrame, idf: np.ndarray) -> DataFrame:
             bands = np.zeros((len(found), shingles.BANDS), np.uint64)
             for j in range(shingles.ROWS):
                 bands = mix(bands * np.uint64(31) + found.view(np.uint64)[:, j :: shingles.ROWS])
-            short = mix(found.view(np.uint64)).astype(np.uint16)
             lists = pa.FixedSizeListArray.from_arrays(pa.array(bands.view(np.int64).ravel()), shingles.BANDS)
             rows = pa.RecordBatch.from_arrays(
-                [batch["id"], batch["copy"], lists.cast(pa.list_(pa.int64())), pa.array([r.tobytes() for r in short])],
-                ["id", "copy", "bands", "samples"],
+                [batch["id"], batch["copy"], lists.cast(pa.list_(pa.int64()))], ["id", "copy", "bands"]
             )
             yield rows.filter(pa.array(found.any(1)))
 
     rows = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").alias("id"), "text", F.md5("text").alias("copy"))
     kind = rows.schema["id"].dataType.simpleString()
-    return rows.mapInArrow(sketch, f"id {kind}, copy STRING, bands ARRAY<BIGINT>, samples BINARY")
+    return rows.mapInArrow(sketch, f"id {kind}, copy STRING, bands ARRAY<BIGINT>")
 
 
 def _members(texts: DataFrame) -> DataFrame:
@@ -89,73 +87,85 @@ def _members(texts: DataFrame) -> DataFrame:
     return materialize(keys.join(shared, ["band", "key"]))
 
 
-def _hub_pairs(members: DataFrame) -> DataFrame:
-    """Pairs (id, hub) of each text and the hubs of its buckets."""
+def _with_hubs(members: DataFrame) -> DataFrame:
+    """The members with the ``hub`` of their bucket."""
     central = members.groupBy("id").agg(F.sum("n").alias("central"))
     hubs = members.join(central, "id").groupBy("band", "key").agg(F.max(F.struct("central", "id"))["id"].alias("hub"))
-    return members.join(hubs, ["band", "key"]).where("id <> hub").select("id", "hub").distinct()
+    return materialize(members.join(hubs, ["band", "key"]).where("id <> hub"))
 
 
-def _other_pairs(members: DataFrame, groups: DataFrame, docs: DataFrame, idf: np.ndarray, least: float) -> DataFrame:
-    """All pairs (id, hub) of texts in different classes that share a bucket and may be similar enough."""
-    known = members.where("n > 2").join(groups, "id", "left").withColumn("class_id", F.coalesce("class_id", "id"))
-    mixed = known.groupBy("band", "key").agg(F.min("class_id").alias("low"), F.max("class_id").alias("high"))
-    open_ = materialize(known.join(mixed.where("low <> high"), ["band", "key"]).select("id", "class_id").distinct())
-
-    def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for owner, hashes, rest, total in shingles.rarest(batch["text"], idf, least):
-                own = batch.select(["id", "class_id"]).take(pa.array(owner))
-                columns = [*own.columns, pa.array(hashes.view(np.int64)), pa.array(rest), pa.array(total)]
-                yield pa.RecordBatch.from_arrays(columns, ["id", "class_id", "shingle", "rest", "total"])
-
-    rows = docs.select("doc_id", "text").join(open_, F.col("doc_id") == F.col("id")).select("id", "class_id", "text")
-    kind = rows.schema["id"].dataType.simpleString()
-    rare = rows.mapInArrow(rarest, f"id {kind}, class_id {kind}, shingle BIGINT, rest DOUBLE, total DOUBLE")
-    several = rare.groupBy("shingle").agg(F.min("class_id").alias("low"), F.max("class_id").alias("high")).where("low <> high")
-    rare = materialize(rare.join(several.select("shingle"), "shingle"))
-    # Similar texts share least / (1 + least) of their summed weight.  For the lighter text that is a larger
-    # part of its own weight, so only its very rarest shingles count, and a template's shingles seldom do.
-    part = least / (1 + least) - 1e-6
-    light = rare.where(F.col("rest") >= 2 * part * F.col("total"))
-    heavy = rare.select("shingle", *(F.col(c).alias(f"other_{c}") for c in ("id", "class_id", "rest", "total")))
-    met = light.join(heavy, "shingle").where(
-        (F.col("class_id") != F.col("other_class_id"))
-        & (F.col("total") <= F.col("other_total"))
-        & (F.least("rest", "other_rest") >= part * (F.col("total") + F.col("other_total")))
-    )
-    return met.select(F.least("id", "other_id").alias("id"), F.greatest("id", "other_id").alias("hub")).distinct()
+def _texts_of(ids: DataFrame, docs: DataFrame) -> DataFrame:
+    """``(id, text)`` of these ids.  A bit for each id drops most other texts before any is sent between tasks."""
+    bit = F.pmod(F.xxhash64("id"), F.lit(FILTER_BITS))
+    parts = ids.select(bit.alias("bit")).groupBy(F.expr("bit div 32768").cast("int").alias("part"))
+    found = parts.agg(F.bitmap_construct_agg(F.col("bit") % 32768).alias("bits")).toArrow()
+    bits = np.zeros((FILTER_BITS // 32768, 4096), np.uint8)
+    for part, part_bits in zip(found["part"].to_pylist(), found["bits"].to_pylist(), strict=True):
+        bits[part] = np.frombuffer(part_bits, np.uint8)
+    bits = bits.ravel()
 
+    @F.arrow_udf("boolean")
+    def may_be_one(at: pa.Array) -> pa.Array:
+        at = at.to_numpy(zero_copy_only=False)
+        return pa.array((bits[at >> 3] >> (at & 7) & 1).astype(bool))
 
-def _agreeing(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """The pairs (id, hub) that share about enough samples."""
-    own = texts.select("id", "samples")
-    pairs = pairs.join(own, "id").join(own.select(F.col("id").alias("hub"), F.col("samples").alias("other")), "hub")
+    rows = docs.select(F.col("doc_id").alias("id"), "text")
+    return materialize(rows.where(may_be_one(bit)).join(ids, "id", "left_semi"))
 
-    def agreeing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            a, b = (np.frombuffer(b"".join(batch[c].to_pylist()), np.uint16) for c in ("samples", "other"))
-            close = (a == b).reshape(-1, shingles.SAMPLES).mean(1) >= LEAST_AGREEMENT
-            yield batch.select(["id", "hub"]).filter(pa.array(close))
 
-    return pairs.select("id", "hub", "samples", "other").mapInArrow(agreeing, pairs.select("id", "hub").schema)
+def _with_texts(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """The pairs (id, hub) with both texts, ``text`` and ``other``."""
+    return pairs.join(texts, "id").join(texts.select(F.col("id").alias("hub"), F.col("text").alias("other")), "hub")
 
 
-def _linked(pairs: DataFrame, docs: DataFrame, idf: np.ndarray, least: float) -> DataFrame:
+def _linked(pairs: DataFrame, texts: DataFrame, idf: np.ndarray, least: float) -> DataFrame:
     """The pairs whose whole texts are similar enough, as links (a, b)."""
-    pairs = materialize(pairs)
-    # Few texts are in a pair: the others are left out before texts are sent between tasks.
-    paired = pairs.select("id").union(pairs.select("hub")).distinct()
-    texts = docs.select(F.col("doc_id").alias("id"), "text").join(paired, "id", "left_semi")
-    both = pairs.join(texts, "id").join(texts.select(F.col("id").alias("hub"), F.col("text").alias("other")), "hub")
 
     def similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             close = shingles.similarity(batch["text"], batch["other"], idf) >= least
             yield batch.select(["a", "b"]).filter(pa.array(close, pa.bool_()))
 
-    both = both.select(F.col("id").alias("a"), F.col("hub").alias("b"), "text", "other")
-    return both.mapInArrow(similar, both.select("a", "b").schema)
+    both = _with_texts(pairs, texts).select(F.col("id").alias("a"), F.col("hub").alias("b"), "text", "other")
+    return materialize(both.mapInArrow(similar, both.select("a", "b").schema))
+
+
+def _other_pairs(members: DataFrame, groups: DataFrame, texts: DataFrame, idf: np.ndarray, least: float) -> DataFrame:
+    """All pairs (id, hub) of texts in different classes that share a bucket and may be similar enough."""
+    named = groups.select("id", "class_id")
+    known = members.where("n > 2").join(named, "id", "left").withColumn("class_id", F.coalesce("class_id", "id"))
+    hubs = named.select(F.col("id").alias("hub"), F.col("class_id").alias("hub_class"))
+    known = known.join(hubs, "hub", "left").withColumn("hub_class", F.coalesce("hub_class", "hub"))
+    # Only a bucket with a text outside the hub's class can hold a link that is not known yet.
+    mixed = known.where("class_id <> hub_class").select("band", "key").distinct()
+    open_ = materialize(known.join(mixed, ["band", "key"]).select("id", "hub", "class_id").distinct())
+
+    def changes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = list(shingles.changes(batch["text"], batch["other"], idf, least))
+            if not found:
+                continue
+            hashes, rest, near, changed, total, far = zip(*found, strict=True)
+            owner = np.repeat(np.arange(len(found)), [len(h) for h in hashes])
+            own = batch.select(["id", "hub", "class_id"]).take(pa.array(owner))
+            columns = [np.concatenate(hashes).view(np.int64), np.concatenate(rest), np.concatenate(near)]
+            columns += [np.array(c)[owner] for c in (changed, total, far)]
+            yield pa.RecordBatch.from_arrays([*own.columns, *map(pa.array, columns)], names)
+
+    names = ["id", "hub", "class_id", "change", "rest", "near", "changed", "total", "far"]
+    kind = open_.schema["id"].dataType.simpleString()
+    schema = f"id {kind}, hub {kind}, class_id {kind}, change BIGINT, rest DOUBLE, near BOOLEAN, changed DOUBLE, total DOUBLE, far BOOLEAN"
+    made = materialize(_with_texts(open_, texts).select("id", "hub", "class_id", "text", "other").mapInArrow(changes, schema))
+    several = made.groupBy("hub", "change").agg(F.min("class_id").alias("low"), F.max("class_id").alias("high")).where("low <> high")
+    made = materialize(made.join(several.select("hub", "change"), ["hub", "change"]))
+    far = made.where("far").select("hub", "change", *(F.col(c).alias(f"other_{c}") for c in ("id", "class_id", "rest", "changed", "total")))
+    shared = F.col("changed") + F.col("other_changed") - (1 - least) / (1 + least) * (F.col("total") + F.col("other_total"))
+    met = made.where("near").join(far, ["hub", "change"]).where(
+        (F.col("class_id") != F.col("other_class_id"))
+        & (~F.col("far") | (F.col("id") < F.col("other_id")))
+        & (F.least("rest", "other_rest") >= shared / 2 - 1e-6 * (F.col("total") + F.col("other_total")))
+    )
+    return materialize(met.select("id", F.col("other_id").alias("hub")).distinct())
 
 
 def near_duplicate_classes(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
@@ -169,11 +179,12 @@ def near_duplicate_classes(docs: DataFrame, least: float = SIMILARITY) -> DataFr
     copies = parted.join(several, ["copy", "part"]).select("id", "first")
     later = copies.where("id <> first")
     texts = sketches.join(later.select("id"), "id", "left_anti")
-    members = _members(texts)
-    links = materialize(_linked(_agreeing(_hub_pairs(members), texts), docs, idf, least))
+    members = _with_hubs(_members(texts))
+    # Few texts share a bucket: they are written once, and later steps read no others.
+    texts = _texts_of(members.select("id").union(members.select("hub")).distinct(), docs)
+    links = _linked(members.select("id", "hub").distinct(), texts, idf, least)
     groups = connected_components(links)
-    others = _other_pairs(members, groups, docs, idf, least)
-    more = materialize(_linked(_agreeing(others, texts), docs, idf, least))
+    more = _linked(_other_pairs(members, groups, texts, idf, least), texts, idf, least)
     if not more.isEmpty():
         groups = connected_components(links.union(more))
     moved = later.join(groups.withColumnRenamed("id", "first"), "first", "left").select(

@@ -111,40 +111,56 @@ def samples(texts: pa.Array, idf: np.ndarray) -> Iterator[np.ndarray]:
         yield kept
 
 
-def similarity(left: pa.Array, right: pa.Array, idf: np.ndarray) -> np.ndarray:
-    """Exact weighted Jaccard similarity of each pair of texts; 0 if either has no words."""
+def _bags(texts: pa.Array, idf: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Distinct shingles of each text, in order, and their weights."""
+    for block in text_blocks(texts):
+        owner, hashes, counts = shingles_of(block)
+        weights = weigh(hashes, counts, idf).astype(float)
+        cut = np.searchsorted(owner, np.arange(block.n + 1))
+        for a, b in zip(cut[:-1], cut[1:], strict=True):
+            yield hashes[a:b], weights[a:b]
 
-    def bags(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        for block in text_blocks(texts):
-            owner, hashes, counts = shingles_of(block)
-            weights = weigh(hashes, counts, idf).astype(float)
-            cut = np.searchsorted(owner, np.arange(block.n + 1))
-            for a, b in zip(cut[:-1], cut[1:], strict=True):
-                yield hashes[a:b], weights[a:b]
 
+def similarity(left: pa.Array, right: pa.Array, idf: np.ndarray) -> np.ndarray:
+    """Exact weighted Jaccard similarity of each pair of texts; 0 if either has no words."""
     found = []
-    for (a, v), (b, w) in zip(bags(left), bags(right), strict=True):
+    for (a, v), (b, w) in zip(_bags(left, idf), _bags(right, idf), strict=True):
         _, i, j = np.intersect1d(a, b, assume_unique=True, return_indices=True)
         shared = np.minimum(v[i], w[j]).sum()
         found.append(shared / max(v.sum() + w.sum() - shared, 1e-9))
     return np.array(found)
 
 
-def rarest(texts: pa.Array, idf: np.ndarray, least: float) -> Iterator[tuple[np.ndarray, ...]]:
-    """For blocks of texts, the rarest shingles of each: owner, hash, rest and total.
+def changes(texts: pa.Array, hubs: pa.Array, idf: np.ndarray, least: float) -> Iterator[tuple[np.ndarray, ...]]:
+    """What each text adds to its hub and what it leaves out, as far as similar texts must share it.
+
+    For each text: hashes of its changes, ``rest``, ``near``, and for the whole text ``changed``, ``total``
+    and ``far``.  With d(x, y) the summed difference of weights, two texts are ``least`` alike if d is at
+    most g times their summed weight, g = (1 - least) / (1 + least).  Measured from one hub h,
+    d(x, y) = d(x, h) + d(y, h) - 2 * (changes in common).  So if x is not alike to h (``far``), a text y
+    alike to x shares at least (d(x, h) + d(y, h) - g * (x + y)) / 2 of its changes, which is above 0.
 
-    Shingles are put in one order for all texts, rare ones first.  ``rest`` is the weight of a shingle and
-    all after it, ``total`` that of the whole text.  The common shingles of two texts with a similarity of
-    ``least`` make up at least that share of each, so the first of them cannot stand among the last ones
-    that weigh less.  It is thus among those given here for both, and the texts share at most the smaller rest.
+    Changes are put in one order for all texts, rare ones first, and ``rest`` is the weight of a change and all
+    after it.  The first common change of two texts has at least the shared weight as its rest in both.  Those
+    with a smaller rest than any partner allows are left out; ``near`` marks those that a far partner allows.
     """
-    for block in text_blocks(texts):
-        owner, hashes, counts = shingles_of(block)
-        weights = weigh(hashes, counts, idf).astype(float)
-        order = np.lexsort((hashes, -idf[bucket_of(hashes)], owner))
-        owner, hashes, weights = owner[order], hashes[order], weights[order]
-        total = np.bincount(owner, weights, block.n)[owner]
-        before = np.cumsum(weights) - weights
-        rest = total - (before - before[np.searchsorted(owner, owner)])
-        given = rest >= (least - 1e-6) * total
-        yield owner[given] + block.first, hashes[given], rest[given], total[given]
+    g = (1 - least) / (1 + least)
+    for (a, v), (b, w) in zip(_bags(texts, idf), _bags(hubs, idf), strict=True):
+        _, i, j = np.intersect1d(a, b, assume_unique=True, return_indices=True)
+        more, only = v.copy(), np.ones(len(b), bool)
+        more[i] -= w[j]
+        only[j] = False
+        hashes, more = np.concatenate([a, b[only]]), np.concatenate([more, -w[only]])
+        hashes, more = hashes[more != 0], more[more != 0]
+        # A hub's shingle that many texts hold is left out by few.
+        rarity = np.where(more > 0, -1, 1) * idf[bucket_of(hashes)]
+        order = np.lexsort((hashes, rarity))
+        hashes, more = hashes[order], more[order]
+        rest = np.cumsum(np.abs(more)[::-1])[::-1]
+        changed, total, hub = np.abs(more).sum(), v.sum(), w.sum()
+        slack = 1e-6 * (total + hub)
+        far = changed > g * (total + hub) - slack
+        own = changed - total * (1 - least) / least
+        near = rest >= max(own, (changed - g * (total - hub)) / 2) - slack
+        given = rest >= max(own, (changed - g * (total + hub)) / 2) - slack if far else near
+        yield np.where(more > 0, hashes, ~hashes)[given], rest[given], near[given], changed, total, far
